@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
@@ -38,7 +38,7 @@ def empty_to_null(text: Column) -> Column:
 
 def strict_date(text: Column) -> Column:
     """The date written exactly as ``yyyy-MM-dd`` naming a real day, else NULL."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def int_value(trimmed: Column, allow_sign: bool) -> Column:
@@ -50,7 +50,7 @@ def int_value(trimmed: Column, allow_sign: bool) -> Column:
     pattern = r"\A([+-]?)([0-9]+)\z" if allow_sign else r"\A()([0-9]+)\z"
     sign = F.regexp_extract(trimmed, pattern, 1)
     digits = F.regexp_replace(F.regexp_extract(trimmed, pattern, 2), r"\A0+(?=[0-9])", "")
-    value = F.concat(sign, digits).cast(LongType())
+    value = F.concat(sign, digits).try_cast(LongType())
     fits = trimmed.rlike(pattern) & (F.length(digits) <= 10)
     return F.when(fits & value.between(INT_MIN, INT_MAX), value.cast("int"))
 
@@ -75,9 +75,10 @@ class Numeral:
         return self.matched & small & (~self.negative | (self.cents == 0))
 
     def value(self) -> Column:
-        """The rounded value as ``decimal(12,2)``; only meaningful when in range."""
+        """The rounded value as ``decimal(12,2)``; NULL when it does not fit."""
         signed = F.when(self.negative, -self.cents).otherwise(self.cents)
-        return (signed.cast(DecimalType(38, 2)) / F.lit(100)).cast(DecimalType(12, 2))
+        value = (signed.cast(DecimalType(38, 2)) / F.lit(100)).cast(DecimalType(12, 2))
+        return F.when(self.in_money_range(allow_negative=True), value)
 
 
 # Numeral shapes: sign, whole digits, optional fraction, optional exponent.
@@ -86,47 +87,74 @@ NUMERAL_SIGNED = r"\A([+-]?)([0-9]+)(?:\.([0-9]+))?()\z"
 NUMERAL_MONEY = r"\A()([0-9]+)(?:\.([0-9]{1,2}))?()\z"
 
 
-def numeral(text: Column, pattern: str = NUMERAL_WITH_EXPONENT) -> Numeral:
+def with_numeral(df: DataFrame, text: Column, name: str,
+                 pattern: str = NUMERAL_WITH_EXPONENT) -> tuple[DataFrame, Numeral]:
     """Read ``text`` with one of the numeral patterns above, exactly.
 
     The digits are kept as text and shifted by the exponent; rounding to
     cents looks only at the first dropped digit, which is exact for half away
-    from zero. Nothing is converted through a double.
+    from zero. Nothing is converted through a double. The parts are added as
+    columns ``_{name}_*`` in stages, so each is computed once per row; the
+    returned ``Numeral`` refers to them.
     """
-    matched = text.rlike(pattern)
-    sign = F.regexp_extract(text, pattern, 1)
-    whole = F.regexp_extract(text, pattern, 2)
-    frac = F.regexp_extract(text, pattern, 3)
-    exp_text = F.regexp_extract(text, pattern, 4)
-    digits = F.regexp_replace(F.concat(whole, frac), r"\A0+", "")
-    n_digits = F.length(digits)
-    exp_value = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
-    huge_down = (exp_text != "") & exp_value.isNull() & exp_text.startswith("-")
+    p = f"_{name}_"
+    df = df.withColumn(p + "text", text)
+    t = F.col(p + "text")
+    df = df.select(
+        "*",
+        t.rlike(pattern).alias(p + "matched"),
+        (F.regexp_extract(t, pattern, 1) == "-").alias(p + "negative"),
+        F.regexp_extract(t, pattern, 2).alias(p + "whole"),
+        F.regexp_extract(t, pattern, 3).alias(p + "frac"),
+        F.regexp_extract(t, pattern, 4).alias(p + "exp"),
+    )
+    exp_text = F.col(p + "exp")
+    df = df.select(
+        "*",
+        F.regexp_replace(F.concat(F.col(p + "whole"), F.col(p + "frac")), r"\A0+", "").alias(
+            p + "digits"
+        ),
+        F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")).alias(p + "expv"),
+        ((exp_text != "") & exp_text.try_cast("int").isNull() & exp_text.startswith("-")).alias(
+            p + "tiny"
+        ),
+    )
+    digits = F.col(p + "digits")
     # Number of digits to drop so that the last kept digit is hundredths.
-    drop = -(exp_value - F.length(frac)) - F.lit(2)
-    pad = -drop
+    df = df.withColumn(p + "drop", -(F.col(p + "expv") - F.length(F.col(p + "frac"))) - F.lit(2))
+    drop = F.col(p + "drop")
+    n_digits = F.length(digits)
     kept = n_digits - drop
-    head = F.when(kept > 0, F.substring(digits, 1, kept)).otherwise(F.lit(""))
+    head = F.when(kept > 0, F.substring(digits, F.lit(1), kept)).otherwise(F.lit(""))
     round_digit = F.when(
-        (kept >= 0) & (drop > 0), F.substring(digits, F.greatest(kept, F.lit(0)) + 1, 1)
+        (kept >= 0) & (drop > 0), F.substring(digits, F.greatest(kept, F.lit(0)) + 1, F.lit(1))
     )
     up = F.when(round_digit >= F.lit("5"), F.lit(1)).otherwise(F.lit(0))
     head_value = F.when(F.length(head) <= 38, F.when(head == "", F.lit("0")).otherwise(head))
+    pad = -drop
     cents = (
         F.when(digits == "", F.lit(0).cast(WHOLE))
-        .when(huge_down, F.lit(0).cast(WHOLE))
-        .when(exp_value.isNull(), F.lit(None).cast(WHOLE))
+        .when(F.col(p + "tiny"), F.lit(0).cast(WHOLE))
+        .when(F.col(p + "expv").isNull(), F.lit(None).cast(WHOLE))
         .when(
             drop <= 0,
             F.when(
                 n_digits + pad <= 38,
-                F.concat(digits, F.repeat(F.lit("0"), F.greatest(pad, F.lit(0)))).cast(WHOLE),
+                F.concat(digits, F.repeat(F.lit("0"), F.greatest(pad, F.lit(0)))).try_cast(WHOLE),
             ),
         )
         .when(kept < 0, F.lit(0).cast(WHOLE))
-        .otherwise((head_value.cast(WHOLE) + up).cast(WHOLE))
+        .otherwise((head_value.try_cast(WHOLE) + up).cast(WHOLE))
     )
-    return Numeral(matched=matched, negative=sign == "-", cents=F.when(matched, cents))
+    df = df.withColumn(p + "cents", F.when(F.col(p + "matched"), cents))
+    df = df.drop(p + "text", p + "whole", p + "frac", p + "exp", p + "digits", p + "expv",
+                 p + "tiny", p + "drop")
+    return df, Numeral(F.col(p + "matched"), F.col(p + "negative"), F.col(p + "cents"))
+
+
+def drop_numeral(df: DataFrame, name: str) -> DataFrame:
+    p = f"_{name}_"
+    return df.drop(p + "matched", p + "negative", p + "cents")
 
 
 def flag_value(text: Column) -> Column:
