@@ -96,9 +96,20 @@ def _known(placements: DataFrame) -> DataFrame:
     return placements.select("placement_id").distinct().withColumn("_known", F.lit(True))
 
 
-def quarantine(lines: DataFrame, placements: DataFrame) -> DataFrame:
+def typed_once(lines: DataFrame) -> DataFrame:
+    """Distinct lines, typed and checked, stored once for every step that follows.
+
+    Byte-identical repeats share (batch_id, line_no) and are dropped with a
+    map-side partial aggregation, so even a file re-sent many times costs one
+    pass.
+    """
+    return typed_lines(lines.dropDuplicates(["batch_id", "line_no"])).checkpoint()
+
+
+def quarantine(lines: DataFrame, placements: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Lines the load refuses, once per (batch_id, line_no), with the first rule broken."""
-    typed = typed_lines(lines.dropDuplicates(["batch_id", "line_no"]))
+    if typed is None:
+        typed = typed_lines(lines.dropDuplicates(["batch_id", "line_no"]))
     flagged = typed.join(_known(placements), "placement_id", "left")
     reason = (
         F.when(F.col("local_reason") == "missing_placement", F.col("local_reason"))
@@ -110,9 +121,9 @@ def quarantine(lines: DataFrame, placements: DataFrame) -> DataFrame:
     )
 
 
-def winners(lines: DataFrame, placements: DataFrame) -> DataFrame:
+def winners(typed: DataFrame, placements: DataFrame) -> DataFrame:
     """The winning valid line per placement-day, with its version columns."""
-    valid = typed_lines(lines).filter(F.col("local_reason").isNull())
+    valid = typed.filter(F.col("local_reason").isNull())
     payload = [*VERSION, *MEASURES, "revenue"]
     best = valid.groupBy(*DAY).agg(F.max(F.struct(*payload)).alias("w"))
     known = best.join(placements.select("placement_id").distinct(), "placement_id", "left_semi")
@@ -131,15 +142,20 @@ class Upsert:
 
 
 def upsert(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
-           versions: DataFrame | None = None, base_key: int | None = None) -> Upsert:
+           versions: DataFrame | None = None, base_key: int | None = None,
+           typed: DataFrame | None = None) -> Upsert:
     """Apply delivery lines to the stored facts.
 
+    ``typed`` may pass the lines already typed (see ``typed_once``).
+
     ``versions`` holds the version applied last per placement-day (none when
     only the initial load has been applied). ``base_key`` is the stored
     maximum metric_id; new placement-days get keys above it in
     (placement_id, stat_date) order.
     """
-    win = winners(lines, placements).withColumn("_wv", F.struct(*VERSION))
+    if typed is None:
+        typed = typed_lines(lines)
+    win = winners(typed, placements).withColumn("_wv", F.struct(*VERSION))
     if versions is not None:
         old = versions.select(*DAY, F.struct(*VERSION).alias("_ov"))
         win = win.join(old, DAY, "left").filter(_newer("_wv", "_ov")).drop("_ov")
@@ -280,3 +296,5 @@ UNION SELECT batch_id, line_no, 'revenue' FROM l WHERE revenue <> '' AND NOT coa
   regexp_full_match(trim(revenue, {_WS}), '[+-]?[0-9]+([.][0-9]+)?')
   AND abs(round(try_cast(trim(revenue, {_WS}) AS DECIMAL(38,10)), 2)) <= 9999999999.99, false)
 """
+
+STREAM_METRIC_DELIVERIES_SQL = INGEST_METRIC_DELIVERIES_SQL

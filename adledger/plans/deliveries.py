@@ -18,8 +18,9 @@ def ingest_metric_deliveries(spark: SparkSession, root: str) -> DataFrame:
     ds = load_dataset(spark, root, ["placements", "performance_metrics"])
     lines = read_table(spark, root, "metric_deliveries")
     out = new_run_dir(spark, "ingest_metric_deliveries")
-    deliveries.quarantine(lines, ds["placements"]).write.parquet(f"{out}/quarantine")
-    result = deliveries.upsert(ds["performance_metrics"], lines, ds["placements"])
+    typed = deliveries.typed_once(lines)
+    deliveries.quarantine(lines, ds["placements"], typed).write.parquet(f"{out}/quarantine")
+    result = deliveries.upsert(ds["performance_metrics"], lines, ds["placements"], typed=typed)
     result.metrics.write.parquet(table_path(out, "performance_metrics"))
     result.versions.write.parquet(f"{out}/versions")
     return spark.read.schema(ds["performance_metrics"].schema).parquet(
@@ -34,3 +35,19 @@ def quarantine_metric_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.check_types(read_table(spark, root, "metric_deliveries"))
+
+
+def stream_metric_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous form of the daily load, run over every delivery file now present."""
+    from adledger.streaming.deliveries import stream_metric_deliveries as run_stream
+
+    ds = load_dataset(spark, root, ["placements", "performance_metrics"])
+    state = new_run_dir(spark, "stream_metric_deliveries")
+    return run_stream(
+        spark,
+        # A file stream reads a folder or a pattern; this one matches the table's files.
+        f"{root.rstrip('/')}/metric_deliveries*.parquet",
+        state,
+        ds["performance_metrics"],
+        ds["placements"],
+    )
