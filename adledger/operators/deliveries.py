@@ -8,7 +8,7 @@ byte-identical copy of it) changes nothing. The winner is found with one
 map-side; a vendor or placement holding a large share of lines therefore
 never gathers in one task. The merge into the stored facts is a full outer
 join on (placement_id, stat_date); a stored fact keeps its metric_id and new
-placement-days get fresh keys above the stored maximum.
+placement-days get keys above the stored maximum derived from the day itself.
 
 An optional *versions* table (one row per placement-day with the received_at,
 batch_id and line_no of the line applied last) lets a continuous load apply
@@ -31,7 +31,6 @@ from adledger.functions.text import (
     trim_ascii,
     with_numeral,
 )
-from adledger.operators.keys import assign_keys
 from adledger.schema import MEASURES, MONEY, PERFORMANCE_METRICS, conform
 
 # Reasons a line is refused, in the order they are tested.
@@ -169,13 +168,13 @@ def upsert(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
         *[F.when(has_win, F.col(a)).otherwise(F.col(c)).alias(c) for c, a in w_cols.items()],
         "_wv",
     )
-    existing = merged.filter(F.col("metric_id").isNotNull())
-    fresh = merged.filter(F.col("metric_id").isNull()).drop("metric_id")
     if base_key is None:
-        base_key = _max_key(metrics)
-    numbered = assign_keys(fresh, "metric_id", DAY, base_key)
+        base_key = max_key(metrics)
+    keyed = merged.withColumn(
+        "metric_id", F.coalesce(F.col("metric_id"), new_metric_id(base_key))
+    )
     # One stored copy feeds both the new facts and the new versions.
-    out = existing.unionByName(numbered).checkpoint()
+    out = keyed.checkpoint()
     new_versions = out.filter(F.col("_wv").isNotNull()).select(*DAY, F.col("_wv").alias("v"))
     if versions is not None:
         kept = versions.join(new_versions.select(*DAY), DAY, "left_anti").select(
@@ -186,7 +185,29 @@ def upsert(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
     return Upsert(conform(out, PERFORMANCE_METRICS), new_versions)
 
 
-def _max_key(metrics: DataFrame) -> int:
+# Days since 1970-01-01 take the low 17 bits of a new key (dates up to 2328).
+DAY_BITS = 17
+
+
+def new_metric_id(base_key: int) -> Column:
+    """A key for a new placement-day, derived from the day itself.
+
+    ``base + placement_id * 2^17 + days since 1970 + 1`` is distinct for every
+    placement-day and above ``base``, and it does not depend on which lines
+    arrive together, so a continuous load in any split ends with the same keys
+    as one batch. An id that would not fit in 64 bits fails the job (ANSI
+    arithmetic) rather than collide.
+    """
+    days = F.datediff(F.col("stat_date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return (
+        F.lit(base_key).cast("long")
+        + F.col("placement_id") * F.lit(1 << DAY_BITS)
+        + days
+        + F.lit(1)
+    )
+
+
+def max_key(metrics: DataFrame) -> int:
     value = metrics.agg(F.max("metric_id").alias("m")).first()["m"]
     return int(value) if value is not None else 0
 
@@ -277,8 +298,7 @@ WITH w AS (
   FULL OUTER JOIN w ON pm.placement_id = w.placement_id AND pm.stat_date = w.d
 )
 SELECT coalesce(metric_id, (SELECT coalesce(max(metric_id), 0) FROM performance_metrics)
-         + row_number() OVER (PARTITION BY metric_id IS NULL ORDER BY placement_id, stat_date))
-         AS metric_id,
+         + placement_id * 131072 + (stat_date - DATE '1970-01-01') + 1) AS metric_id,
        stat_date, {', '.join(MEASURES)}, revenue, placement_id
 FROM merged
 """

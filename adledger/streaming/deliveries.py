@@ -31,6 +31,8 @@ class MetricStream:
         self.state = state.rstrip("/")
         self.initial_metrics = initial_metrics
         self.placements = placements
+        # New keys stay above the maximum of the facts the stream started from.
+        self.base_key = deliveries.max_key(initial_metrics)
 
     def _epoch_dir(self, epoch: int) -> str:
         return f"{self.state}/epoch={epoch}"
@@ -65,7 +67,8 @@ class MetricStream:
         deliveries.quarantine(lines, self.placements, typed).write.mode("overwrite").parquet(
             f"{out}/quarantine"
         )
-        result = deliveries.upsert(metrics, lines, self.placements, versions, typed=typed)
+        result = deliveries.upsert(metrics, lines, self.placements, versions,
+                                   base_key=self.base_key, typed=typed)
         result.metrics.write.mode("overwrite").parquet(f"{out}/performance_metrics")
         result.versions.write.mode("overwrite").parquet(f"{out}/versions")
         self.spark.createDataFrame([(epoch,)], "committed long").coalesce(1).write.mode(
