@@ -27,9 +27,12 @@ MAX_MONEY_CENTS = 999_999_999_999
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+ASCII_SPACE_CHARS = " \t\n\r\f\x0b"
+
+
 def trim_ascii(text: Column) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(text, rf"\A{ASCII_SPACE}+|{ASCII_SPACE}+\z", "")
+    return F.trim(text, F.lit(ASCII_SPACE_CHARS))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -47,10 +50,14 @@ def int_value(trimmed: Column, allow_sign: bool) -> Column:
     ``trimmed`` must already be free of surrounding blanks. Leading zeros are
     allowed; anything else outside an optional sign and ASCII digits is not.
     """
-    pattern = r"\A([+-]?)([0-9]+)\z" if allow_sign else r"\A()([0-9]+)\z"
-    sign = F.regexp_extract(trimmed, pattern, 1)
-    digits = F.regexp_replace(F.regexp_extract(trimmed, pattern, 2), r"\A0+(?=[0-9])", "")
-    value = F.concat(sign, digits).try_cast(LongType())
+    pattern = r"\A[+-]?[0-9]+\z" if allow_sign else r"\A[0-9]+\z"
+    negative = trimmed.startswith("-")
+    unsigned = F.ltrim(trimmed, F.lit("+-")) if allow_sign else trimmed
+    digits = F.ltrim(unsigned, F.lit("0"))
+    magnitude = F.when(digits == "", F.lit(0).cast(LongType())).otherwise(
+        digits.try_cast(LongType())
+    )
+    value = F.when(negative, -magnitude).otherwise(magnitude)
     fits = trimmed.rlike(pattern) & (F.length(digits) <= 10)
     return F.when(fits & value.between(INT_MIN, INT_MAX), value.cast("int"))
 

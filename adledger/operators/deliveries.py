@@ -42,14 +42,6 @@ DAY = ["placement_id", "stat_date"]
 MONEY_TEXT = r"\A[0-9]+(\.[0-9]{1,2})?\z"
 
 
-def _measure(text: Column) -> tuple[Column, Column]:
-    """(value, ok) of a measure: NULL, empty or blank means NULL; else ASCII digits."""
-    trimmed = trim_ascii(text)
-    blank = text.isNull() | (trimmed == "")
-    value = int_value(trimmed, allow_sign=False)
-    return F.when(~blank, value), blank | value.isNotNull()
-
-
 def _revenue(text: Column) -> tuple[Column, Column]:
     """(value, ok) of revenue: NULL or empty, or digits with up to two decimals below 10^10."""
     stripped = F.regexp_replace(text, r"\A0+(?=[0-9])", "")
@@ -62,61 +54,66 @@ def _revenue(text: Column) -> tuple[Column, Column]:
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with typed values and ``local_reason``, the first row-local check failed.
 
-    Whether the placement exists needs a join and is left to the callers.
+    A measure is NULL when empty or blank, else ASCII digits up to 2^31 - 1
+    after trimming blanks. The parse runs in stages (trim, value, verdict) so
+    each text is read once. Whether the placement exists needs a join and is
+    left to the callers.
     """
-    cols = [
-        F.col("batch_id"), F.col("line_no"), F.col("vendor_id"), F.col("received_at"),
-        F.col("placement_id"), strict_date(F.col("stat_date")).alias("stat_date"),
-    ]
-    oks = []
-    for m in MEASURES:
-        value, ok = _measure(F.col(m))
-        cols.append(value.alias(m))
-        cols.append(ok.alias(f"_ok_{m}"))
-        oks.append(F.col(f"_ok_{m}"))
+    keep = ["batch_id", "line_no", "vendor_id", "received_at", "placement_id"]
     rev, rev_ok = _revenue(F.col("revenue"))
-    cols += [rev.alias("revenue"), rev_ok.alias("_ok_revenue")]
-    staged = lines.select(*cols)
-    measures_ok = oks[0]
-    for ok in oks[1:]:
-        measures_ok = measures_ok & ok
+    trimmed = lines.select(
+        *keep,
+        strict_date(F.col("stat_date")).alias("stat_date"),
+        *[trim_ascii(F.col(m)).alias(f"_t_{m}") for m in MEASURES],
+        rev.alias("revenue"),
+        rev_ok.alias("_ok_revenue"),
+    )
+    valued = trimmed.select(
+        *keep, "stat_date", "revenue", "_ok_revenue",
+        *[F.col(f"_t_{m}") for m in MEASURES],
+        *[F.when(F.col(f"_t_{m}") != "", int_value(F.col(f"_t_{m}"), allow_sign=False))
+          .alias(m) for m in MEASURES],
+    )
+    measures_ok = F.lit(True)
+    for m in MEASURES:
+        given = F.col(f"_t_{m}").isNotNull() & (F.col(f"_t_{m}") != "")
+        measures_ok = measures_ok & ~(given & F.col(m).isNull())
     reason = (
         F.when(F.col("placement_id").isNull(), F.lit("missing_placement"))
         .when(F.col("stat_date").isNull(), F.lit("bad_date"))
         .when(~measures_ok, F.lit("bad_measure"))
         .when(~F.col("_ok_revenue"), F.lit("bad_revenue"))
     )
-    return staged.withColumn("local_reason", reason).drop(
-        *[f"_ok_{m}" for m in MEASURES], "_ok_revenue"
-    )
-
-
-def _known(placements: DataFrame) -> DataFrame:
-    return placements.select("placement_id").distinct().withColumn("_known", F.lit(True))
+    return valued.select(*keep, "stat_date", *MEASURES, "revenue", reason.alias("local_reason"))
 
 
 def typed_once(lines: DataFrame) -> DataFrame:
-    """Distinct lines, typed and checked, stored once for every step that follows.
-
-    Byte-identical repeats share (batch_id, line_no) and are dropped with a
-    map-side partial aggregation, so even a file re-sent many times costs one
-    pass.
-    """
-    return typed_lines(lines.dropDuplicates(["batch_id", "line_no"])).checkpoint()
+    """Lines typed and checked, stored once for every step that follows."""
+    return typed_lines(lines).checkpoint()
 
 
 def quarantine(lines: DataFrame, placements: DataFrame, typed: DataFrame | None = None) -> DataFrame:
-    """Lines the load refuses, once per (batch_id, line_no), with the first rule broken."""
+    """Lines the load refuses, once per (batch_id, line_no), with the first rule broken.
+
+    Unknown placements are found among the distinct placement ids of the
+    lines (a small set after partial aggregation), and only refused lines
+    are de-duplicated, so valid lines never cross the network here.
+    """
     if typed is None:
-        typed = typed_lines(lines.dropDuplicates(["batch_id", "line_no"]))
-    flagged = typed.join(_known(placements), "placement_id", "left")
+        typed = typed_lines(lines)
+    ids = lines.select("placement_id").filter(F.col("placement_id").isNotNull()).distinct()
+    unknown = ids.join(placements.select("placement_id"), "placement_id", "left_anti") \
+        .withColumn("_unknown", F.lit(True))
+    flagged = typed.join(unknown, "placement_id", "left")
     reason = (
         F.when(F.col("local_reason") == "missing_placement", F.col("local_reason"))
-        .when(F.col("_known").isNull(), F.lit("unknown_placement"))
+        .when(F.col("_unknown"), F.lit("unknown_placement"))
         .otherwise(F.col("local_reason"))
     )
-    return flagged.select("batch_id", "line_no", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
+    return (
+        flagged.select("batch_id", "line_no", reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+        .dropDuplicates(["batch_id", "line_no"])
     )
 
 
