@@ -55,7 +55,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with typed values and ``local_reason``, the first row-local check failed.
 
     A measure is NULL when empty or blank, else ASCII digits up to 2^31 - 1
-    after trimming blanks. The parse runs in stages (trim, value, verdict) so
+    after trimming blanks. The parse runs in stages (trim, value, check) so
     each text is read once. Whether the placement exists needs a join and is
     left to the callers.
     """
