@@ -55,36 +55,46 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with typed values and ``local_reason``, the first row-local check failed.
 
     A measure is NULL when empty or blank, else ASCII digits up to 2^31 - 1
-    after trimming blanks. The parse runs in stages (trim, value, check) so
-    each text is read once. Whether the placement exists needs a join and is
-    left to the callers.
+    after trimming blanks. Each step of the parse is its own column (trimmed
+    text, digits without leading zeros, value), so every piece of text is
+    scanned once however many checks read it. Whether the placement exists
+    needs a join and is left to the callers.
     """
     keep = ["batch_id", "line_no", "vendor_id", "received_at", "placement_id"]
     rev, rev_ok = _revenue(F.col("revenue"))
-    trimmed = lines.select(
+    df = lines.select(
         *keep,
         strict_date(F.col("stat_date")).alias("stat_date"),
         *[trim_ascii(F.col(m)).alias(f"_t_{m}") for m in MEASURES],
         rev.alias("revenue"),
         rev_ok.alias("_ok_revenue"),
     )
-    valued = trimmed.select(
-        *keep, "stat_date", "revenue", "_ok_revenue",
-        *[F.col(f"_t_{m}") for m in MEASURES],
-        *[F.when(F.col(f"_t_{m}") != "", int_value(F.col(f"_t_{m}"), allow_sign=False))
-          .alias(m) for m in MEASURES],
+    # Digits without leading zeros, or NULL when the trimmed text is not all digits.
+    df = df.select(
+        "*",
+        *[F.when(F.col(f"_t_{m}").rlike(r"\A[0-9]+\z"), F.ltrim(F.col(f"_t_{m}"), F.lit("0")))
+          .alias(f"_d_{m}") for m in MEASURES],
     )
+    df = df.select(
+        "*",
+        *[F.when(F.length(F.col(f"_d_{m}")) <= 10, F.col(f"_d_{m}").try_cast("long"))
+          .alias(f"_v_{m}") for m in MEASURES],
+    )
+    values = []
     measures_ok = F.lit(True)
     for m in MEASURES:
         given = F.col(f"_t_{m}").isNotNull() & (F.col(f"_t_{m}") != "")
-        measures_ok = measures_ok & ~(given & F.col(m).isNull())
+        value = F.when(F.col(f"_d_{m}") == "", F.lit(0)).otherwise(F.col(f"_v_{m}"))
+        fits = value <= F.lit(2147483647)
+        values.append(F.when(given & fits, value.cast("int")).alias(m))
+        measures_ok = measures_ok & (~given | F.coalesce(fits, F.lit(False)))
     reason = (
         F.when(F.col("placement_id").isNull(), F.lit("missing_placement"))
         .when(F.col("stat_date").isNull(), F.lit("bad_date"))
         .when(~measures_ok, F.lit("bad_measure"))
         .when(~F.col("_ok_revenue"), F.lit("bad_revenue"))
     )
-    return valued.select(*keep, "stat_date", *MEASURES, "revenue", reason.alias("local_reason"))
+    return df.select(*keep, "stat_date", *values, "revenue", reason.alias("local_reason"))
 
 
 def typed_once(lines: DataFrame) -> DataFrame:
