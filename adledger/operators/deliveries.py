@@ -136,9 +136,32 @@ def winners(typed: DataFrame, placements: DataFrame) -> DataFrame:
     return known.select(*DAY, *[F.col(f"w.{c}").alias(c) for c in payload])
 
 
-def _newer(a: str, b: str) -> Column:
-    """True when version ``a`` (struct column) is later than ``b`` or ``b`` is NULL."""
-    return F.col(b).isNull() | (F.col(a) > F.col(b))
+VERSION_TYPE = "struct<received_at:timestamp_ntz,batch_id:bigint,line_no:int>"
+
+
+def merge(current: DataFrame, win: DataFrame, base_key: int) -> DataFrame:
+    """Merge winning lines into facts; returns the facts plus ``_version``.
+
+    ``current`` holds fact rows and, optionally, ``_ov``: the version of the
+    line applied to each row before (NULL for rows never touched by a line).
+    A winner replaces a row's measures and revenue only when it is newer than
+    that version, so re-applying old lines changes nothing. Stored rows keep
+    their metric_id; new placement-days get ``new_metric_id``.
+    """
+    if "_ov" not in current.columns:
+        current = current.withColumn("_ov", F.lit(None).cast(VERSION_TYPE))
+    payload = [*MEASURES, "revenue"]
+    w = win.select(
+        *DAY, F.struct(*VERSION).alias("_wv"), *[F.col(c).alias(f"_w_{c}") for c in payload]
+    )
+    joined = current.join(w, DAY, "full_outer")
+    take = F.col("_wv").isNotNull() & (F.col("_ov").isNull() | (F.col("_wv") > F.col("_ov")))
+    return joined.select(
+        F.coalesce(F.col("metric_id"), new_metric_id(base_key)).alias("metric_id"),
+        *DAY,
+        *[F.when(take, F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c) for c in payload],
+        F.when(take, F.col("_wv")).otherwise(F.col("_ov")).alias("_version"),
+    )
 
 
 @dataclass(frozen=True)
@@ -152,43 +175,25 @@ def upsert(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
            typed: DataFrame | None = None) -> Upsert:
     """Apply delivery lines to the stored facts.
 
-    ``typed`` may pass the lines already typed (see ``typed_once``).
-
     ``versions`` holds the version applied last per placement-day (none when
     only the initial load has been applied). ``base_key`` is the stored
-    maximum metric_id; new placement-days get keys above it in
-    (placement_id, stat_date) order.
+    maximum metric_id that new keys stay above. ``typed`` may pass the lines
+    already typed (see ``typed_once``).
     """
     if typed is None:
         typed = typed_lines(lines)
-    win = winners(typed, placements).withColumn("_wv", F.struct(*VERSION))
-    if versions is not None:
-        old = versions.select(*DAY, F.struct(*VERSION).alias("_ov"))
-        win = win.join(old, DAY, "left").filter(_newer("_wv", "_ov")).drop("_ov")
-    w_cols = {c: f"_w_{c}" for c in [*MEASURES, "revenue"]}
-    w = win.select(*DAY, "_wv", *[F.col(c).alias(a) for c, a in w_cols.items()])
-    joined = metrics.join(w, DAY, "full_outer")
-    has_win = F.col("_wv").isNotNull()
-    merged = joined.select(
-        "metric_id",
-        *DAY,
-        *[F.when(has_win, F.col(a)).otherwise(F.col(c)).alias(c) for c, a in w_cols.items()],
-        "_wv",
-    )
     if base_key is None:
         base_key = max_key(metrics)
-    keyed = merged.withColumn(
-        "metric_id", F.coalesce(F.col("metric_id"), new_metric_id(base_key))
-    )
-    # One stored copy feeds both the new facts and the new versions.
-    out = keyed.checkpoint()
-    new_versions = out.filter(F.col("_wv").isNotNull()).select(*DAY, F.col("_wv").alias("v"))
+    current = metrics
     if versions is not None:
-        kept = versions.join(new_versions.select(*DAY), DAY, "left_anti").select(
-            *DAY, F.struct(*VERSION).alias("v")
+        current = metrics.join(
+            versions.select(*DAY, F.struct(*VERSION).alias("_ov")), DAY, "left"
         )
-        new_versions = new_versions.unionByName(kept)
-    new_versions = new_versions.select(*DAY, *[F.col(f"v.{c}").alias(c) for c in VERSION])
+    # One stored copy feeds both the new facts and the new versions.
+    out = merge(current, winners(typed, placements), base_key).checkpoint()
+    new_versions = out.filter(F.col("_version").isNotNull()).select(
+        *DAY, *[F.col(f"_version.{c}").alias(c) for c in VERSION]
+    )
     return Upsert(conform(out, PERFORMANCE_METRICS), new_versions)
 
 

@@ -1,16 +1,19 @@
 """Continuous daily load: apply metric delivery lines as they arrive.
 
 Lines are read as a file stream; each micro-batch is merged into the facts
-with the same rules as the batch load, using the stored versions so that a
-line older than the one already applied never overrides it, late lines for
-old dates are always applied (there is no watermark that could drop them),
-and any split of the input into micro-batches ends in the same table.
-
-Each micro-batch writes a complete new version of the facts, the versions and
-its refused lines under ``<state>/epoch=<n>/``, then a commit marker. A batch
-re-run after a failure overwrites its own epoch with the same result, and the
-next batch always starts from the latest committed epoch, so a restart loses
-nothing and counts nothing twice.
+with the same rules as the batch load. Late lines for old dates are always
+applied (there is no watermark that could drop them); a line older than the
+one already applied to its placement-day never overrides it; and any split of
+the input into micro-batches ends in the same table.
+
+The stream keeps its own copy of the facts under ``<state>/facts``,
+partitioned by month of ``stat_date``, with the version (received_at,
+batch_id, line_no) of the line applied to each row stored beside it. A
+micro-batch reads only the months its winning lines touch, merges them, and
+overwrites just those month partitions, so the work per batch grows with the
+batch, not with the whole table. The merge is idempotent: a batch re-run after
+a failure, from Spark's own progress checkpoint, rewrites the same months with
+the same rows, so a restart loses nothing and counts nothing twice.
 """
 
 from __future__ import annotations
@@ -21,6 +24,12 @@ from pyspark.sql import functions as F
 from adledger.operators import deliveries
 from adledger.schema import METRIC_DELIVERIES, PERFORMANCE_METRICS
 
+MONTH = "stat_month"
+
+
+def _month(col: str = "stat_date"):
+    return F.date_format(F.col(col), "yyyy-MM")
+
 
 class MetricStream:
     """State of one continuous load rooted at ``state`` (a folder on shared storage)."""
@@ -29,54 +38,74 @@ class MetricStream:
                  placements: DataFrame):
         self.spark = spark
         self.state = state.rstrip("/")
+        self.facts_path = f"{self.state}/facts"
         self.initial_metrics = initial_metrics
         self.placements = placements
         # New keys stay above the maximum of the facts the stream started from.
         self.base_key = deliveries.max_key(initial_metrics)
 
-    def _epoch_dir(self, epoch: int) -> str:
-        return f"{self.state}/epoch={epoch}"
-
-    def last_committed(self, before: int | None = None) -> int | None:
-        """The latest committed epoch (below ``before``), read from the commit markers."""
+    def _marker_exists(self, name: str) -> bool:
         try:
-            commits = self.spark.read.json(f"{self.state}/commits")
+            return self.spark.read.json(f"{self.state}/commits/{name}").limit(1).count() > 0
         except Exception:
-            return None
-        if "epoch" not in commits.columns:
-            return None
-        if before is not None:
-            commits = commits.filter(F.col("epoch") < before)
-        row = commits.agg(F.max("epoch").alias("e")).first()
-        return None if row is None or row["e"] is None else int(row["e"])
-
-    def current(self, before: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-        epoch = self.last_committed(before)
-        if epoch is None:
-            return self.initial_metrics, None
-        base = self._epoch_dir(epoch)
-        metrics = self.spark.read.schema(PERFORMANCE_METRICS).parquet(f"{base}/performance_metrics")
-        versions = self.spark.read.parquet(f"{base}/versions")
-        return metrics, versions
+            return False
+
+    def _mark(self, name: str, detail: str = "") -> None:
+        self.spark.createDataFrame([(name, detail)], "marker string, detail string") \
+            .coalesce(1).write.mode("overwrite").json(f"{self.state}/commits/{name}")
+
+    def bootstrap(self) -> None:
+        """Copy the starting facts into the month-partitioned state, once."""
+        if self._marker_exists("bootstrap"):
+            return
+        start = self.initial_metrics.select(
+            *PERFORMANCE_METRICS.fieldNames(),
+            F.lit(None).cast("timestamp_ntz").alias("received_at"),
+            F.lit(None).cast("bigint").alias("batch_id"),
+            F.lit(None).cast("int").alias("line_no"),
+            _month().alias(MONTH),
+        )
+        start.write.mode("overwrite").partitionBy(MONTH).parquet(self.facts_path)
+        self._mark("bootstrap")
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.parquet(self.facts_path)
+
+    def current(self) -> DataFrame:
+        """The facts as they stand, in the stored table's columns."""
+        return self._stored().select(*[
+            F.col(f.name).cast(f.dataType).alias(f.name) for f in PERFORMANCE_METRICS.fields
+        ])
 
     def apply_batch(self, lines: DataFrame, epoch: int) -> None:
-        """Merge one micro-batch into the latest committed state and commit it as ``epoch``."""
-        metrics, versions = self.current(before=epoch)
-        out = self._epoch_dir(epoch)
+        """Merge one micro-batch into the months it touches."""
         typed = deliveries.typed_once(lines)
         deliveries.quarantine(lines, self.placements, typed).write.mode("overwrite").parquet(
-            f"{out}/quarantine"
+            f"{self.state}/quarantine/epoch={epoch}"
         )
-        result = deliveries.upsert(metrics, lines, self.placements, versions,
-                                   base_key=self.base_key, typed=typed)
-        result.metrics.write.mode("overwrite").parquet(f"{out}/performance_metrics")
-        result.versions.write.mode("overwrite").parquet(f"{out}/versions")
-        self.spark.createDataFrame([(epoch,)], "committed long").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.state}/commits/epoch={epoch}")
+        win = deliveries.winners(typed, self.placements).checkpoint()
+        # The touched months: at most one value per calendar month, a bounded list.
+        months = sorted(r[0] for r in win.select(_month().alias("m")).distinct().collect())
+        if months:
+            stored = self._stored().filter(F.col(MONTH).isin(months))
+            version = F.when(
+                F.col("received_at").isNotNull(),
+                F.struct(*[F.col(c) for c in deliveries.VERSION]),
+            )
+            current = stored.select(*PERFORMANCE_METRICS.fieldNames(), version.alias("_ov"))
+            # Stored before writing: the write replaces the very partitions it reads.
+            merged = deliveries.merge(current, win, self.base_key).select(
+                *PERFORMANCE_METRICS.fieldNames(),
+                *[F.col(f"_version.{c}").alias(c) for c in deliveries.VERSION],
+                _month().alias(MONTH),
+            ).checkpoint()
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy(MONTH).parquet(self.facts_path)
+        self._mark(f"epoch={epoch}", ",".join(months))
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Process every delivery file now under ``source`` and return the facts."""
+        self.bootstrap()
         reader = self.spark.readStream.schema(METRIC_DELIVERIES)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -88,7 +117,7 @@ class MetricStream:
             .start()
         )
         query.awaitTermination()
-        return self.current()[0]
+        return self.current()
 
 
 def stream_metric_deliveries(spark: SparkSession, source: str, state: str,
