@@ -231,6 +231,47 @@ def insert_rows(
     return Change(name, ds, after, (table,), {table: full}, violations, {"inserted": inserted})
 
 
+def insert_with_children(
+    ds: Dataset,
+    parent_table: str,
+    parents: DataFrame,
+    child_table: str,
+    children: DataFrame,
+    link: str,
+    order_by: list[str],
+    now: dt.datetime | None = None,
+    rules: RuleSet = DEFAULT_RULES,
+    view: View | None = None,
+) -> Change:
+    """Insert parents with new keys and give each child its parent's new key.
+
+    ``link`` is a caller's column present in both frames that pairs children
+    with parents; it is not stored. Parents and children are checked together
+    and written together, or not at all.
+    """
+    key = PRIMARY_KEYS[parent_table]
+    base = current_max(ds[parent_table], key)
+    keyed = assign_keys(parents, key, order_by, base)
+    parent_change = insert_rows(ds, parent_table, keyed.drop(link), now, rules=rules, view=view,
+                                name=f"insert into {parent_table}")
+    fk = next(fk for fk in parents_of(child_table) if fk.parent == parent_table)
+    linked = children.join(
+        keyed.select(link, F.col(key).alias(fk.column)), link
+    ).drop(link)
+    child_change = insert_rows(parent_change.after, child_table, linked, now, order_by=None,
+                               rules=rules, name=f"insert into {child_table}")
+    violations = parent_change.violations.unionByName(child_change.violations)
+    return Change(
+        f"insert into {parent_table} with {child_table}",
+        ds,
+        child_change.after,
+        (parent_table, child_table),
+        {parent_table: parent_change.affected[parent_table],
+         child_table: child_change.affected[child_table]},
+        violations,
+    )
+
+
 def update_where(
     ds: Dataset,
     table: str,

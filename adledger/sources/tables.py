@@ -36,3 +36,21 @@ def write_dataset(dataset: Dataset, root: str, tables: Iterable[str] | None = No
     for name in order:
         dataset[name].write.mode("errorifexists").parquet(table_path(root, name))
     return root
+
+
+def create_tables(spark: SparkSession, database: str, root: str,
+                  tables: Iterable[str] = STORED_TABLES) -> list[str]:
+    """Declare the tables below ``root`` in the catalog with their declared schema.
+
+    Each becomes an external Parquet table ``database.name`` over its folder,
+    so SQL can scan it by name; the data itself is not copied.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    created = []
+    for name in tables:
+        full = f"{database}.{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.catalog.createTable(full, path=table_path(root, name), source="parquet",
+                                  schema=SCHEMAS[name])
+        created.append(full)
+    return created

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
@@ -199,4 +198,3 @@ def test_performance_metrics_schema_is_kept(spark):
                             read_table(spark, root, "placements"))
     assert [f.name for f in out.metrics.schema.fields] == PERFORMANCE_METRICS.fieldNames()
     assert out.metrics.count() == out.metrics.select("placement_id", "stat_date").distinct().count()
-    assert dt.date  # the module is used above for dates
