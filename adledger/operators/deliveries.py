@@ -170,15 +170,16 @@ class Upsert:
     versions: DataFrame
 
 
-def upsert(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
-           versions: DataFrame | None = None, base_key: int | None = None,
-           typed: DataFrame | None = None) -> Upsert:
-    """Apply delivery lines to the stored facts.
-
-    ``versions`` holds the version applied last per placement-day (none when
-    only the initial load has been applied). ``base_key`` is the stored
-    maximum metric_id that new keys stay above. ``typed`` may pass the lines
-    already typed (see ``typed_once``).
+def upsert_rows(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
+                versions: DataFrame | None = None, base_key: int | None = None,
+                typed: DataFrame | None = None) -> DataFrame:
+    """The new facts with the applied version beside each row, as one lazy frame.
+
+    Columns are those of ``performance_metrics`` followed by received_at,
+    batch_id and line_no of the line applied to the row (NULL for rows no
+    line has touched). Written as it is, a reader with the declared schema
+    sees the plain facts, and a later load finds the versions in the same
+    files.
     """
     if typed is None:
         typed = typed_lines(lines)
@@ -189,11 +190,26 @@ def upsert(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
         current = metrics.join(
             versions.select(*DAY, F.struct(*VERSION).alias("_ov")), DAY, "left"
         )
-    # One stored copy feeds both the new facts and the new versions.
-    out = merge(current, winners(typed, placements), base_key).checkpoint()
-    new_versions = out.filter(F.col("_version").isNotNull()).select(
-        *DAY, *[F.col(f"_version.{c}").alias(c) for c in VERSION]
+    merged = merge(current, winners(typed, placements), base_key)
+    return merged.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in PERFORMANCE_METRICS.fields],
+        *[F.col(f"_version.{c}").alias(c) for c in VERSION],
     )
+
+
+def upsert(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
+           versions: DataFrame | None = None, base_key: int | None = None,
+           typed: DataFrame | None = None) -> Upsert:
+    """Apply delivery lines to the stored facts.
+
+    ``versions`` holds the version applied last per placement-day (none when
+    only the initial load has been applied). ``base_key`` is the stored
+    maximum metric_id that new keys stay above. ``typed`` may pass the lines
+    already typed (see ``typed_once``).
+    """
+    # One stored copy feeds both the new facts and the new versions.
+    out = upsert_rows(metrics, lines, placements, versions, base_key, typed).checkpoint()
+    new_versions = out.filter(F.col("received_at").isNotNull()).select(*DAY, *VERSION)
     return Upsert(conform(out, PERFORMANCE_METRICS), new_versions)
 
 

@@ -12,17 +12,17 @@ from adledger.sources.tables import load_dataset, read_table, table_path
 def ingest_metric_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Apply all delivery lines to the stored facts; write the new table and the quarantine.
 
-    The new facts, the applied versions and the refused lines are written to
-    a new folder; the returned DataFrame reads the written facts back.
+    The new facts (with the version of the line applied to each row stored
+    beside them) and the refused lines are written to a new folder; the
+    returned DataFrame reads the written facts back in the declared schema.
     """
     ds = load_dataset(spark, root, ["placements", "performance_metrics"])
     lines = read_table(spark, root, "metric_deliveries")
     out = new_run_dir(spark, "ingest_metric_deliveries")
     typed = deliveries.typed_once(lines)
     deliveries.quarantine(lines, ds["placements"], typed).write.parquet(f"{out}/quarantine")
-    result = deliveries.upsert(ds["performance_metrics"], lines, ds["placements"], typed=typed)
-    result.metrics.write.parquet(table_path(out, "performance_metrics"))
-    result.versions.write.parquet(f"{out}/versions")
+    rows = deliveries.upsert_rows(ds["performance_metrics"], lines, ds["placements"], typed=typed)
+    rows.write.parquet(table_path(out, "performance_metrics"))
     return spark.read.schema(ds["performance_metrics"].schema).parquet(
         table_path(out, "performance_metrics")
     )
