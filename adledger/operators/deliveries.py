@@ -80,21 +80,24 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         *[F.when(F.length(F.col(f"_d_{m}")) <= 10, F.col(f"_d_{m}").try_cast("long"))
           .alias(f"_v_{m}") for m in MEASURES],
     )
-    values = []
-    measures_ok = F.lit(True)
+    parsed = []
     for m in MEASURES:
         given = F.col(f"_t_{m}").isNotNull() & (F.col(f"_t_{m}") != "")
         value = F.when(F.col(f"_d_{m}") == "", F.lit(0)).otherwise(F.col(f"_v_{m}"))
-        fits = value <= F.lit(2147483647)
-        values.append(F.when(given & fits, value.cast("int")).alias(m))
-        measures_ok = measures_ok & (~given | F.coalesce(fits, F.lit(False)))
+        fits = F.coalesce(value <= F.lit(2147483647), F.lit(False))
+        parsed += [F.when(given & fits, value.cast("int")).alias(m),
+                   (given & ~fits).alias(f"_bad_{m}")]
+    df = df.select(*keep, "stat_date", "revenue", "_ok_revenue", *parsed)
+    bad_measure = F.lit(False)
+    for m in MEASURES:
+        bad_measure = bad_measure | F.col(f"_bad_{m}")
     reason = (
         F.when(F.col("placement_id").isNull(), F.lit("missing_placement"))
         .when(F.col("stat_date").isNull(), F.lit("bad_date"))
-        .when(~measures_ok, F.lit("bad_measure"))
+        .when(bad_measure, F.lit("bad_measure"))
         .when(~F.col("_ok_revenue"), F.lit("bad_revenue"))
     )
-    return df.select(*keep, "stat_date", *values, "revenue", reason.alias("local_reason"))
+    return df.select(*keep, "stat_date", *MEASURES, "revenue", reason.alias("local_reason"))
 
 
 def typed_once(lines: DataFrame) -> DataFrame:
