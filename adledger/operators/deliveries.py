@@ -32,6 +32,7 @@ from adledger.functions.text import (
     with_numeral,
 )
 from adledger.schema import MEASURES, MONEY, PERFORMANCE_METRICS, conform
+from adledger.session import stage
 
 # Reasons a line is refused, in the order they are tested.
 REASONS = ("missing_placement", "unknown_placement", "bad_date", "bad_measure", "bad_revenue")
@@ -101,8 +102,9 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_once(lines: DataFrame) -> DataFrame:
-    """Lines typed and checked, stored once for every step that follows."""
-    return typed_lines(lines).checkpoint()
+    """Lines typed and checked, stored once (as Parquet in the shared folder) for every
+    step that follows."""
+    return stage(typed_lines(lines), "typed_lines")
 
 
 def quarantine(lines: DataFrame, placements: DataFrame, typed: DataFrame | None = None) -> DataFrame:

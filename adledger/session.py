@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -35,3 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/adledger/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but stores the rows in a
+    columnar file that later steps can prune, and it computes ``df`` once.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'stage')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
