@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adledger.operators.changes import Change
 from adledger.operators.intake import ORDER, assign_request_keys, load_requests, parse_intake
 from adledger.plans.maintenance import run_change
 from adledger.schema import STORED_TABLES
@@ -58,7 +59,7 @@ def insert_campaigns_through_active_view(spark: SparkSession, root: str) -> Data
     parsed = parse_intake(intake)
     candidates = parsed.filter(F.col("reason").isNull()).select("request_id")
     change, outcome = load_requests(ds, intake, only_active=True)
-    only_campaigns = change.__class__(
+    only_campaigns = Change(
         "insert_campaigns_through_active_view", change.before,
         change.before.replace(campaigns=change.after["campaigns"]), ("campaigns",),
         {"campaigns": change.affected["campaigns"]},

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.schema import SCHEMAS, STORED_TABLES, Dataset
+from adledger.session import shared_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,13 +40,15 @@ def write_dataset(dataset: Dataset, root: str, tables: Iterable[str] | None = No
 
 
 def create_tables(spark: SparkSession, database: str, root: str,
-                  tables: Iterable[str] = STORED_TABLES) -> list[str]:
+                  tables: Iterable[str] = STORED_TABLES, location: str | None = None) -> list[str]:
     """Declare the tables below ``root`` in the catalog with their declared schema.
 
     Each becomes an external Parquet table ``database.name`` over its folder,
-    so SQL can scan it by name; the data itself is not copied.
+    so SQL can scan it by name; the data itself is not copied. The database
+    itself lives at ``location``, by default under the session's shared folder.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    where = location or f"{shared_dir(spark)}/adledger/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{where}'")
     created = []
     for name in tables:
         full = f"{database}.{name}"
