@@ -56,49 +56,40 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with typed values and ``local_reason``, the first row-local check failed.
 
     A measure is NULL when empty or blank, else ASCII digits up to 2^31 - 1
-    after trimming blanks. Each step of the parse is its own column (trimmed
-    text, digits without leading zeros, value), so every piece of text is
-    scanned once however many checks read it. Whether the placement exists
-    needs a join and is left to the callers.
+    after trimming blanks. Texts are trimmed once; values, their checks and
+    the reason then come from one projection. The 32-bit bound is tested on
+    the digits themselves (same-length digit strings order like numbers).
+    Whether the placement exists needs a join and is left to the callers.
     """
     keep = ["batch_id", "line_no", "vendor_id", "received_at", "placement_id"]
     rev, rev_ok = _revenue(F.col("revenue"))
-    df = lines.select(
+    trimmed = lines.select(
         *keep,
         strict_date(F.col("stat_date")).alias("stat_date"),
         *[trim_ascii(F.col(m)).alias(f"_t_{m}") for m in MEASURES],
         rev.alias("revenue"),
         rev_ok.alias("_ok_revenue"),
     )
-    # Digits without leading zeros, or NULL when the trimmed text is not all digits.
-    df = df.select(
-        "*",
-        *[F.when(F.col(f"_t_{m}").rlike(r"\A[0-9]+\z"), F.ltrim(F.col(f"_t_{m}"), F.lit("0")))
-          .alias(f"_d_{m}") for m in MEASURES],
-    )
-    df = df.select(
-        "*",
-        *[F.when(F.length(F.col(f"_d_{m}")) <= 10, F.col(f"_d_{m}").try_cast("long"))
-          .alias(f"_v_{m}") for m in MEASURES],
-    )
-    parsed = []
-    for m in MEASURES:
-        given = F.col(f"_t_{m}").isNotNull() & (F.col(f"_t_{m}") != "")
-        value = F.when(F.col(f"_d_{m}") == "", F.lit(0)).otherwise(F.col(f"_v_{m}"))
-        fits = F.coalesce(value <= F.lit(2147483647), F.lit(False))
-        parsed += [F.when(given & fits, value.cast("int")).alias(m),
-                   (given & ~fits).alias(f"_bad_{m}")]
-    df = df.select(*keep, "stat_date", "revenue", "_ok_revenue", *parsed)
+    values = []
     bad_measure = F.lit(False)
     for m in MEASURES:
-        bad_measure = bad_measure | F.col(f"_bad_{m}")
+        text = F.col(f"_t_{m}")
+        given = text.isNotNull() & (text != "")
+        digits = F.ltrim(text, F.lit("0"))
+        width = F.length(digits)
+        fits = text.rlike(r"\A[0-9]+\z") & (
+            (width < 10) | ((width == 10) & (digits <= F.lit(str(2147483647))))
+        )
+        value = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
+        values.append(F.when(given & fits, value).alias(m))
+        bad_measure = bad_measure | (given & ~fits)
     reason = (
         F.when(F.col("placement_id").isNull(), F.lit("missing_placement"))
         .when(F.col("stat_date").isNull(), F.lit("bad_date"))
         .when(bad_measure, F.lit("bad_measure"))
         .when(~F.col("_ok_revenue"), F.lit("bad_revenue"))
     )
-    return df.select(*keep, "stat_date", *MEASURES, "revenue", reason.alias("local_reason"))
+    return trimmed.select(*keep, "stat_date", *values, "revenue", reason.alias("local_reason"))
 
 
 def typed_once(lines: DataFrame) -> DataFrame:

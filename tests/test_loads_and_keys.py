@@ -198,3 +198,21 @@ def test_performance_metrics_schema_is_kept(spark):
                             read_table(spark, root, "placements"))
     assert [f.name for f in out.metrics.schema.fields] == PERFORMANCE_METRICS.fieldNames()
     assert out.metrics.count() == out.metrics.select("placement_id", "stat_date").distinct().count()
+
+
+@pytest.mark.parametrize("text,value,ok", [
+    ("2147483647", 2147483647, True),
+    ("2147483648", None, False),
+    ("9999999999", None, False),
+    (" 0000000000012 ", 12, True),
+    ("000", 0, True),
+    ("  ", None, True),
+    ("", None, True),
+    ("+5", None, False),
+    ("١٢", None, False),
+])
+def test_measure_bounds_in_the_daily_load(spark, text, value, ok):
+    lines = _lines(spark, [_line(1, 2, T(2024, 1, 1), 10, impressions=text)])
+    row = deliveries.typed_lines(lines).first()
+    assert row.impressions == value
+    assert (row.local_reason is None) is ok
