@@ -105,3 +105,11 @@ def test_filters_reach_the_scan(spark):
     assert "EqualTo(channel_id,2)" in text
     text = reports.campaign_daily_bookings(ds, 1)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(campaign_id,1)" in text
+
+
+def test_multiset_comparison_sees_copies_values_and_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    assert export.same_rows(a, a.orderBy(F.desc("k")))
+    assert not export.same_rows(a, a.limit(2).unionByName(a.filter("k = 2")).filter("k = 1"))
+    assert not export.same_rows(a, a.unionByName(a.filter("k = 2")))
+    assert not export.same_rows(a, a.withColumn("v", F.coalesce("v", F.lit(""))))
