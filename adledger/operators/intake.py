@@ -23,7 +23,7 @@ from adledger.operators.keys import assign_keys, current_max
 from adledger.operators.rules import CAMPAIGN_STATUSES, CURRENCY_PATTERN, DEFAULT_RULES, RuleSet
 from adledger.operators.views import ACTIVE_CAMPAIGNS
 from adledger.schema import BUDGET_ALLOCATIONS, CAMPAIGNS, Dataset, conform
-from adledger.session import shared_dir
+from adledger.session import stage
 
 # Checks in the order they are reported; a row's reason is the first it fails.
 INTAKE_CHECKS = (
@@ -109,9 +109,8 @@ def load_requests(ds: Dataset, intake: DataFrame, rules: RuleSet = DEFAULT_RULES
     (NULL when rejected). With ``only_active`` the campaigns go through the
     active-campaigns view, which refuses any row whose status is not 'active'.
     """
-    shared_dir(intake.sparkSession)
     # Parsing and numbering run once; every check below reads the stored result.
-    parsed = parse_intake(intake).checkpoint()
+    parsed = stage(parse_intake(intake), "intake_parsed")
     if only_active:
         refused = ~ACTIVE_CAMPAIGNS.shows()
         parsed = parsed.withColumn(
@@ -119,7 +118,8 @@ def load_requests(ds: Dataset, intake: DataFrame, rules: RuleSet = DEFAULT_RULES
             F.when(F.col("reason").isNull() & refused, F.lit("view_check"))
             .otherwise(F.col("reason")),
         )
-    accepted = assign_request_keys(ds, parsed.filter(F.col("reason").isNull())).checkpoint()
+    accepted = stage(assign_request_keys(ds, parsed.filter(F.col("reason").isNull())),
+                     "intake_keyed")
     new_campaigns = _campaign_rows(accepted)
     new_budgets = _budget_rows(accepted)
     after = ds.replace(

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adledger.session import shared_dir
+from adledger.session import stage
 
 
 def current_max(table: DataFrame, key: str) -> int:
@@ -30,7 +30,6 @@ def rank_rows(rows: DataFrame, order_by: Sequence[str | Column], partitions: int
               rank_col: str = "_rank") -> DataFrame:
     """Add the exact 1-based position of every row in ``order_by`` order."""
     spark = rows.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = rows.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
@@ -38,9 +37,9 @@ def rank_rows(rows: DataFrame, order_by: Sequence[str | Column], partitions: int
     # The numbered rows are stored once: the partition sizes and the final
     # numbering must both see the same range bounds, which are sampled from
     # the input and could differ between two evaluations of a join above.
-    numbered = ranged.withColumn("_part", part).withColumn(
+    numbered = stage(ranged.withColumn("_part", part).withColumn(
         "_local", F.monotonically_increasing_id() - part.cast("long") * F.lit(1 << 33)
-    ).checkpoint()
+    ), "numbered")
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
