@@ -309,3 +309,47 @@ def test_add_rule_validates_stored_rows(spark):
     assert [tuple(r) for r in loose.report.collect()] == [("within", 1, True)]
     assert "within" in {r.name for r in loose.rules.rules}
     assert "within" not in {r.name for r in strict.rules.rules}
+
+
+def test_audit_sample_is_bounded_per_rule(spark):
+    assets = [(i, "audio", "a", None, None, 30, None, True) for i in range(1, 26)]
+    ds = make_dataset(spark, creative_assets=assets)
+    sample = rules.audit_samples(ds, per_rule=5).filter(F.col("rule") == "asset_duration")
+    assert [r.row_key for r in sample.orderBy("row_key").collect()] == [1, 2, 3, 4, 5]
+    audit = {r.rule: r.violations for r in rules.audit_integrity(ds).collect()}
+    assert audit["asset_duration"] == 25
+
+
+def test_vendor_terms_update_is_all_or_nothing(spark):
+    # E-mail addresses are made up for the test.
+    vendors = [(1, "A", None, "ok@example.com", None, None),
+               (2, "B", None, "broken example.com", None, None),
+               (3, "C", None, "x@example.com", None, "NET15")]
+    ds = make_dataset(spark, media_vendors=vendors)
+    change = update_where(ds, "media_vendors", F.col("billing_terms").isNull(),
+                          {"billing_terms": F.lit("NET30")})
+    assert change.affected["media_vendors"].count() == 2
+    assert change.rejection() == ("vendor_email", "media_vendors", 2)
+    clean = make_dataset(spark, media_vendors=[vendors[0], vendors[2]])
+    applied = update_where(clean, "media_vendors", F.col("billing_terms").isNull(),
+                           {"billing_terms": F.lit("NET30")})
+    assert applied.rejection() is None
+    got = {r.vendor_id: r.billing_terms for r in applied.after["media_vendors"].collect()}
+    assert got == {1: "NET30", 3: "NET15"}
+
+
+def test_nightly_run_does_not_raise_a_campaign_it_closes(spark):
+    ds = make_dataset(
+        spark,
+        campaigns=[campaign(1, status="active", end=D(2020, 1, 1)),
+                   campaign(2, status="active", end=D(2030, 1, 1))],
+        budget_allocations=[(1, Decimal("100.00"), "USD"), (2, Decimal("100.00"), "USD")],
+    )
+    change = maintenance.nightly_maintenance(ds, "2026-01-01", "0.05")
+    statuses = {r.campaign_id: r.status for r in change.after["campaigns"].collect()}
+    amounts = {r.campaign_id: r.amount_allocated
+               for r in change.after["budget_allocations"].collect()}
+    assert statuses == {1: "closed", 2: "active"}
+    assert amounts == {1: Decimal("100.00"), 2: Decimal("105.00")}
+    assert {r.table_name: r.rows_affected for r in change.dry_run().collect()} == {
+        "campaigns": 1, "budget_allocations": 1}
