@@ -107,3 +107,21 @@ def test_parents_and_children_are_linked_and_checked_together(spark):
     refused = insert_with_children(ds, "campaigns", parents, "budget_allocations",
                                    bad_children, link="link", order_by=["link"])
     assert refused.rejection()[0] == "budget_nonnegative"
+
+
+def test_views_register_twice_and_named_queries_bind_arguments(spark):
+    from adledger.functions import sql
+    from adledger.operators import reports, views
+
+    ds = load_dataset(spark, scale_dir("sf0.001"))
+    first = sorted(tuple(r) for r in views.register_views(spark, ds).collect())
+    second = sorted(tuple(r) for r in views.register_views(spark, ds).collect())
+    assert first == second
+    assert spark.table("usd_budgets").count() == views.usd_budgets(ds).count()
+    by_name = sql.run_named_query(spark, ds, "channel_stats", channel_id=3).collect()
+    direct = reports.channel_stats(ds, 3).collect()
+    assert [tuple(r) for r in by_name] == [tuple(r) for r in direct]
+    # A value that looks like SQL stays a value when bound as a parameter.
+    hostile = sql.run_named_query(spark, ds, "campaigns_by_vendor",
+                                  vendor_name="x' OR '1'='1").collect()
+    assert hostile == []
