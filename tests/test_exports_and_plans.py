@@ -113,3 +113,24 @@ def test_multiset_comparison_sees_copies_values_and_nulls(spark):
     assert not export.same_rows(a, a.limit(2).unionByName(a.filter("k = 2")).filter("k = 1"))
     assert not export.same_rows(a, a.unionByName(a.filter("k = 2")))
     assert not export.same_rows(a, a.withColumn("v", F.coalesce("v", F.lit(""))))
+
+
+def test_kept_and_removed_rows_add_up(spark):
+    from adledger.operators import maintenance
+
+    ds = load_dataset(spark, scale_dir("sf0.01"))
+    change = maintenance.delete_unused_assets(ds)
+    kept = change.after["creative_assets"].count()
+    removed = change.details["removed"].count()
+    assert kept + removed == ds["creative_assets"].count()
+    assert change.details["removed"].join(ds["placements"], "asset_id", "left_semi").count() == 0
+
+
+def test_fact_reports_use_no_window_over_facts(spark):
+    ds = load_dataset(spark, scale_dir("sf0.01"))
+    for df in (reports.top_campaign_revenue(ds), reports.channel_ctr(ds),
+               reports.vendor_revenue(ds), reports.campaign_daily_bookings(ds),
+               reports.top_placement_impressions(ds), reports.booking_funnel(ds)):
+        plan = _plan(df)
+        assert "Window" not in plan
+        assert "SinglePartition" not in plan or "TakeOrderedAndProject" in plan
