@@ -20,6 +20,10 @@ BREAKS = (
     r"|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 )
 
+#: Line hashes, of 8 bytes each, up to which the list of dropped lines is sent to all tasks.
+#: A longer list is joined by host, where Spark splits the pages of a large site.
+BROADCAST_LINES = 1_000_000
+
 
 def html_lines(html: Column) -> Column:
     """The visible lines of a page, trimmed, in order, without empty ones."""
@@ -60,13 +64,15 @@ def drop_boilerplate_lines(
     seen = F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))))
     holding = rows.select("host", seen.alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     # A host has at most (lines per page / max_ratio) such lines, so its array stays short.
-    boilerplate = (
+    boilerplate = cut_lineage(
         holding.where(F.col("n") >= min_pages)
         .join(totals, "host")
         .where(F.col("n") > F.col("n_pages") * max_ratio)
         .groupBy("host")
         .agg(F.collect_list("line").alias("dropped"))
     )
+    if (boilerplate.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= BROADCAST_LINES:
+        boilerplate = F.broadcast(boilerplate)
     kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains("dropped", F.xxhash64(line)))
     )

@@ -5,15 +5,30 @@ Each takes ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.llm import decontamination, exact_dedup, line_dedup, simhash
+from adledger.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    sentencepiece_codec,
+    simhash,
+    token_files,
+)
+from adledger.session import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the copy that stays and how many copies there are."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
@@ -34,3 +49,25 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contaminated(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     )
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, checked by decoding them again."""
+    return sentencepiece_codec.encode_pieces(
+        _table(spark, data_dir, "documents"), _tokenizer_file("piece_bpe_32k.model")
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language; a quarter of the rows never enters the training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = language_id.in_fold("doc_id", folds=4, fold=2)
+    model = language_id.train_language_model(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files and read back where each document lies."""
+    path = new_run_dir(spark, "token_files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer_file("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, path)
