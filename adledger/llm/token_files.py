@@ -9,6 +9,7 @@ document's offset by selecting its end and the one before.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -19,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from adledger.llm.common import chunks, id_and_text, text_bytes
 from adledger.llm.elias_fano import EliasFano
@@ -26,34 +28,52 @@ from adledger.llm.elias_fano import EliasFano
 #: Text bytes that one write task sorts and encodes.
 BYTES_PER_PART = 32 << 20
 #: Words that one worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: ASCII marks that never share a piece with the letters before them; an apostrophe may.
+MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 _CODED = "struct<count:int,low_bits:int,low:binary,high:binary>"
 SHARD = (
     f"part int, start long, n_tokens long, width int, first_doc long, docs {_CODED}, ends {_CODED}, ids binary"
 )
 
 
-class WordTokenizer:
-    """A tokenizers-library vocabulary that drops white space, with remembered words.
+class WordTokenizer(dict):
+    """Ids of blank-separated words by a tokenizers-library vocabulary that drops white space.
 
-    Blanks never reach such a vocabulary's pieces, so each blank-separated word is encoded
-    once and its ids are used again.
+    Blanks never reach such a vocabulary's pieces, so each word is encoded once and its ids
+    are used again. Letters keep their ids when marks follow them, and a word of letters alone
+    is one pre-token, which goes to the vocabulary's merge model directly.
     """
 
     def __init__(self, content: str):
+        super().__init__()
         self.library = Tokenizer.from_str(content)
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
-        self.words: dict[str, bytes] = {}
+        self.to_symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha():
+            coded = self._pack(self.library.encode(word, add_special_tokens=False).ids)
+        elif letters != word or (letters.isascii() and not letters.islower()):
+            plain = letters.lower() if letters.isascii() else letters
+            coded = self[plain] + (self[word[len(letters) :]] if letters != word else b"")
+        elif (letters := word if word.isascii() else self.library.normalizer.normalize_str(word)).isalpha():
+            symbols = letters if letters.isascii() else self.to_symbols(letters)[0][0]
+            coded = self._pack([token.id for token in self.library.model.tokenize(symbols)])
+        else:  # lower case parted a letter from its mark
+            coded = self._pack(self.library.encode(word, add_special_tokens=False).ids)
+        self[word] = coded
+        return coded
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return array("H" if self.width == 2 else "I", ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The little-endian ids of each text, ``width`` bytes each."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        new = list(set().union(*split).difference(self.words))
-        for word, coded in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(coded.ids, f"<u{self.width}").tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        """The ids of each text, ``width`` bytes each."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 @lru_cache(maxsize=2)
