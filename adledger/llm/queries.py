@@ -16,6 +16,7 @@ from adledger.llm import (
     line_dedup,
     sentencepiece_codec,
     simhash,
+    substring_dedup,
     token_files,
 )
 from adledger.session import new_run_dir
@@ -71,3 +72,8 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     token_files.write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer_file("word_bpe_49k.json"))
     return token_files.read_token_files(spark, path)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is passages that earlier documents have, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"), length=50).drop("kept")
