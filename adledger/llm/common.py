@@ -25,6 +25,21 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+#: Ids, of 8 bytes each, up to which a list of rows to drop is sent to all tasks.
+BROADCAST_IDS = 2_000_000
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``.
+
+    A short list of ids is broadcast, so the texts stay where they are; a longer one is joined
+    by a shuffle.
+    """
+    ids = cut_lineage(ids.select("doc_id").distinct())
+    small = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """Total UTF-8 length of ``docs.text``, from which operators size their partitions."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -49,7 +49,7 @@ def exact_duplicates(
     """One row per document: the copy that stays, its group's size and the text's SHA-256.
 
     Texts are equal when every character is; of equal texts the row with the largest id
-    stays. A null text counts as empty, an empty table gives an empty result, and other
+    stays; rows that repeat both id and text stay together. A null text counts as empty, an empty table gives an empty result, and other
     columns of ``docs`` are ignored. ``filter_bits`` fixes the size of the broadcast filter
     (8 MB by default) at every input size.
     """

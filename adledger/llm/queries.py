@@ -14,10 +14,12 @@ from adledger.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    pii,
     sentencepiece_codec,
     simhash,
     substring_dedup,
     token_files,
+    toxicity,
 )
 from adledger.session import new_run_dir
 
@@ -77,3 +79,16 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is passages that earlier documents have, and a digest of the rest."""
     return substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"), length=50).drop("kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity; a third of the labels never enters the training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = language_id.in_fold("doc_id", folds=3, fold=1)
+    model = toxicity.train_toxicity_model(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.rate_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    return pii.find_personal_data(_table(spark, data_dir, "documents"))
