@@ -137,7 +137,7 @@ class ShapeField:
         self.emit = np.zeros((_FEATURES, _STATES))
         self.move = np.zeros((_STATES, _STATES))
 
-    def fit(self, runs: list[list[str]], states: list[list[int]], steps: int = 300, rate: float = 0.5) -> ShapeField:
+    def fit(self, runs: list[list[str]], states: list[list[int]], steps: int = 800, rate: float = 0.5) -> ShapeField:
         """Gradient ascent on the penalised conditional likelihood, by forward and backward sums."""
         features, filled = _padded(runs)
         rows, length = filled.shape
@@ -156,7 +156,7 @@ class ShapeField:
             total = np.logaddexp.reduce(forward[:, -1], axis=1)
             chance = np.exp(forward + backward - total[:, None, None])
             error = (np.eye(_STATES)[truth] - chance) * filled[:, :, None]
-            emit, move = -0.01 * self.emit, -0.01 * self.move
+            emit, move = -0.003 * self.emit, -0.003 * self.move
             np.add.at(emit, features, error[:, :, None])
             for t in range(1, length):
                 here = filled[:, t]
@@ -209,6 +209,14 @@ def trained_field() -> ShapeField:
     return ShapeField().fit([r for r, _ in pairs], [s for _, s in pairs])
 
 
+def _plausible(kind: str, text: str) -> bool:
+    """Whether a span that the field found has the parts its kind cannot do without."""
+    digits = sum(map(str.isdigit, text))
+    least, most = {"email": (0, len(text)), "ip": (4, 20), "card": (13, 19), "phone": (7, 15)}[kind]
+    needs = {"email": r"\w@\w", "ip": r"\d(?:\.\d+){3}"}.get(kind, r"\d")
+    return least <= digits <= most and bool(re.search(needs, text))
+
+
 def added_spans(texts: list[str], fixed: list[list[tuple[str, int, int]]]) -> list[list[tuple[str, int, int]]]:
     """What the field finds beside the fixed spans; nothing that touches one of them."""
     runs: list[list[re.Match]] = []
@@ -235,7 +243,9 @@ def added_spans(texts: list[str], fixed: list[list[tuple[str, int, int]]]) -> li
                 if states[first]:
                     start, end = run[first].start(), run[place - 1].end()
                     end -= len(texts[at][start:end]) - len(texts[at][start:end].rstrip(",.;:!?\"'"))
-                    found[at].append((KINDS[states[first] - 1], start, end))
+                    kind = KINDS[states[first] - 1]
+                    if _plausible(kind, texts[at][start:end]):
+                        found[at].append((kind, start, end))
                 first = place
     return found
 
