@@ -77,7 +77,9 @@ def _by_part(parts: np.ndarray, settled: bool, doc, at, size=None, context=None)
     """One row per part with its share of the arrays, as bytes."""
     order = np.argsort(parts, kind="stable")
     edges = np.flatnonzero(np.diff(parts[order], prepend=-1)).tolist()
-    rows = []
+    rows: list[dict] = []
+    if not edges:
+        return rows
     for a, b in zip(edges, [*edges[1:], len(order)], strict=True):
         mine = order[a:b]
         share = [None if x is None else x[mine].tobytes() for x in (doc, at.astype(np.int32), size, context)]
