@@ -29,7 +29,7 @@ def html_lines(html: Column) -> Column:
     """The visible lines of a page, trimmed, in order, without empty ones."""
     text = F.regexp_replace(F.coalesce(html, F.lit("")), UNSEEN, "")
     text = F.regexp_replace(F.regexp_replace(text, BREAKS, "\n"), r"<[^>]*>", "")
-    return F.filter(F.transform(F.split(text, r"[\r\n]+"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def host_of(url: Column) -> Column:

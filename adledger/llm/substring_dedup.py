@@ -73,6 +73,12 @@ def _bucket(lead: np.ndarray, splitters: np.ndarray) -> np.ndarray:
     return np.searchsorted(splitters, np.ascontiguousarray(lead).view(f"S{LEAD}").ravel(), "right")
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array behind their plain length; they make up most of the shuffle."""
+    plain = values.tobytes()
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
+
+
 def _by_part(parts: np.ndarray, settled: bool, doc, at, size=None, context=None) -> list[dict]:
     """One row per part with its share of the arrays, as bytes."""
     order = np.argsort(parts, kind="stable")
@@ -82,7 +88,7 @@ def _by_part(parts: np.ndarray, settled: bool, doc, at, size=None, context=None)
         return rows
     for a, b in zip(edges, [*edges[1:], len(order)], strict=True):
         mine = order[a:b]
-        share = [None if x is None else x[mine].tobytes() for x in (doc, at.astype(np.int32), size, context)]
+        share = [None if x is None else _packed(x[mine]) for x in (doc, at.astype(np.int32), size, context)]
         rows.append(dict(zip(("doc", "at", "size", "context"), share, strict=True), part=int(parts[mine[0]]), settled=settled))
     return rows
 
@@ -98,7 +104,9 @@ _RESULT = pa.schema(
 
 
 def _joined(table: pa.Table, name: str, dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(x for x in table[name].to_pylist() if x), dtype)
+    packed = [x for x in table[name].to_pylist() if x]
+    plain = [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in packed]
+    return np.frombuffer(b"".join(plain), dtype)
 
 
 def _earliest(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
