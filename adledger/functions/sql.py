@@ -115,17 +115,17 @@ def run_named_query(spark: SparkSession, ds: Dataset, name: str, **args) -> Data
 
 def sql_top_campaign_revenue(spark: SparkSession, ds: Dataset, limit_n: int = 5) -> DataFrame:
     register(spark, ds)
-    return spark.sql("SELECT * FROM f_top_campaign_revenue(:n)", args={"n": limit_n})
+    return spark.sql(NAMED_QUERIES["top_campaign_revenue"], args={"n": limit_n})
 
 
 def sql_vendor_revenue(spark: SparkSession, ds: Dataset) -> DataFrame:
     register(spark, ds)
-    return spark.sql("SELECT * FROM f_vendor_revenue()")
+    return spark.sql(NAMED_QUERIES["vendor_revenue"])
 
 
 def sql_campaign_daily_bookings(spark: SparkSession, ds: Dataset, campaign_id: int = 1) -> DataFrame:
     register(spark, ds)
-    return spark.sql("SELECT * FROM f_campaign_daily_bookings(:c)", args={"c": campaign_id})
+    return spark.sql(NAMED_QUERIES["campaign_daily_bookings"], args={"campaign_id": campaign_id})
 
 
 

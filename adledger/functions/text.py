@@ -121,7 +121,11 @@ def with_numeral(df: DataFrame, text: Column, name: str,
         F.regexp_replace(F.concat(F.col(p + "whole"), F.col(p + "frac")), r"\A0+", "").alias(
             p + "digits"
         ),
-        F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")).alias(p + "expv"),
+        # Beyond these bounds any amount is zero or too large, and the sums below stay in range.
+        F.when(exp_text == "", F.lit(0)).otherwise(
+            F.when(exp_text.try_cast("int").isNotNull(),
+                   F.greatest(F.lit(-10**9), F.least(F.lit(10**9), exp_text.try_cast("int"))))
+        ).alias(p + "expv"),
         ((exp_text != "") & exp_text.try_cast("int").isNull() & exp_text.startswith("-")).alias(
             p + "tiny"
         ),

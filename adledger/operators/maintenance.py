@@ -79,10 +79,17 @@ def raise_budgets(ds: Dataset, campaign_ids: DataFrame, fraction: Decimal | str,
     checks = check_rows(ds, after, "budget_allocations",
                         touched.filter(~F.col("_overflow")).drop("changed", "_overflow"),
                         rules, references_changed=False)
-    violations = _union([type_errors, checks], budgets.sparkSession)
+    # A stored row may break a rule that was added later. The raise is refused only for a
+    # breach of its own; the others are reported beside the new table.
+    stored = check_rows(ds, ds, "budget_allocations",
+                        joined.filter(match).select(*budgets.columns), rules,
+                        references_changed=False)
+    same = ["table_name", "row_key", "rule"]
+    violations = _union([type_errors, checks.join(stored.select(*same), same, "left_anti")
+                         .select(*checks.columns)], budgets.sparkSession)
     return Change(name, ds, after, ("budget_allocations",),
                   {"budget_allocations": touched.drop("changed", "_overflow")}, violations,
-                  {"flagged": flagged.drop("_overflow")})
+                  {"flagged": flagged.drop("_overflow"), "standing_breaches": stored})
 
 
 def bump_active_budgets(ds: Dataset, fraction: Decimal | str = "0.05",
@@ -149,6 +156,7 @@ def nightly_maintenance(ds: Dataset, as_of: dt.date | str = "2026-01-01",
         {"campaigns": closed.affected["campaigns"],
          "budget_allocations": raised.affected["budget_allocations"]},
         violations,
+        {"standing_breaches": raised.details["standing_breaches"]},
     )
 
 

@@ -35,6 +35,8 @@ def run_change(spark: SparkSession, change: Change, job: str) -> bool:
     rejected = change.rejection()
     if rejected is None:
         change.apply(f"{out}/tables")
+        if "standing_breaches" in change.details:
+            first_violations(change.details["standing_breaches"]).write.parquet(f"{out}/standing_breaches")
         return True
     rule, table, key = rejected
     if rule == "numeric_overflow":

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from adledger.operators import deliveries
 from adledger.schema import METRIC_DELIVERIES, PERFORMANCE_METRICS
+from adledger.sources.export import path_exists
 
 MONTH = "stat_month"
 
@@ -45,10 +46,8 @@ class MetricStream:
         self.base_key = deliveries.max_key(initial_metrics)
 
     def _marker_exists(self, name: str) -> bool:
-        try:
-            return self.spark.read.json(f"{self.state}/commits/{name}").limit(1).count() > 0
-        except Exception:
-            return False
+        """Whether a marker was written; any error but a missing path is raised."""
+        return path_exists(self.spark, f"{self.state}/commits/{name}")
 
     def _mark(self, name: str, detail: str = "") -> None:
         self.spark.createDataFrame([(name, detail)], "marker string, detail string") \
