@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.operators import reports
 from adledger.schema import STORED_TABLES, Dataset
 
 PER_PLACEMENT = """
@@ -126,11 +125,3 @@ def sql_vendor_revenue(spark: SparkSession, ds: Dataset) -> DataFrame:
 def sql_campaign_daily_bookings(spark: SparkSession, ds: Dataset, campaign_id: int = 1) -> DataFrame:
     register(spark, ds)
     return spark.sql(NAMED_QUERIES["campaign_daily_bookings"], args={"campaign_id": campaign_id})
-
-
-
-# Reference SQL for the SQL forms: the same rows as the DataFrame reports.
-SQL_TOP_CAMPAIGN_REVENUE_SQL = reports.TOP_CAMPAIGN_REVENUE_SQL
-SQL_VENDOR_REVENUE_SQL = reports.VENDOR_REVENUE_SQL
-SQL_CAMPAIGN_DAILY_BOOKINGS_SQL = reports.CAMPAIGN_DAILY_BOOKINGS_SQL
-RUN_NAMED_QUERY_SQL = reports.TOP_CAMPAIGN_REVENUE_SQL
