@@ -27,8 +27,8 @@ from adledger.llm.elias_fano import EliasFano
 
 #: Text bytes that one write task sorts and encodes.
 BYTES_PER_PART = 32 << 20
-#: Words that one worker remembers.
-REMEMBERED = 300_000
+#: Words that one worker gathers before it forgets those not used since the last such turn.
+REMEMBERED = 500_000
 #: ASCII marks that never share a piece with the letters before them; an apostrophe may.
 MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 _CODED = "struct<count:int,low_bits:int,low:binary,high:binary>"
@@ -47,11 +47,17 @@ class WordTokenizer(dict):
 
     def __init__(self, content: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.library = Tokenizer.from_str(content)
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
         self.to_symbols = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: str) -> bytes:
+        coded = self.older.get(word) or self._encode_word(word)
+        self[word] = coded
+        return coded
+
+    def _encode_word(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
         if not letters.isalpha():
             coded = self._pack(self.library.encode(word, add_special_tokens=False).ids)
@@ -63,7 +69,6 @@ class WordTokenizer(dict):
             coded = self._pack([token.id for token in self.library.model.tokenize(symbols)])
         else:  # lower case parted a letter from its mark
             coded = self._pack(self.library.encode(word, add_special_tokens=False).ids)
-        self[word] = coded
         return coded
 
     def _pack(self, ids: list[int]) -> bytes:
@@ -72,6 +77,7 @@ class WordTokenizer(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, ``width`` bytes each."""
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
