@@ -13,7 +13,7 @@ checks, uniqueness, the view's check, foreign keys.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +75,23 @@ def _union(frames: list[DataFrame], spark: SparkSession) -> DataFrame:
     return out
 
 
+def _repeated(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Those ``rows`` whose ``key`` occurs more than once in ``table``, which holds them too."""
+    touched = table.select(*key).join(rows.select(*key).distinct(), key, "left_semi")
+    twice = touched.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return rows.join(twice, key, "left_semi")
+
+
+def _orphans(before: Dataset, after: Dataset, table: str) -> list[DataFrame]:
+    """Violations of child rows whose parent key ``table`` held before but no longer does."""
+    parts = []
+    for fk in children_of(table):
+        gone = before[table].select(fk.parent_key).join(after[table], fk.parent_key, "left_anti")
+        children = after[fk.child].join(gone.toDF(fk.column), fk.column, "left_semi")
+        parts.append(_violation(children, fk.child, "foreign_key", FOREIGN))
+    return parts
+
+
 def check_rows(
     before: Dataset,
     after: Dataset,
@@ -82,10 +99,12 @@ def check_rows(
     rows: DataFrame,
     rules: RuleSet = DEFAULT_RULES,
     view: View | None = None,
-    new_keys: bool = False,
-    references_changed: bool = True,
+    assigned: Collection[str] | None = None,
 ) -> DataFrame:
-    """Every rule that the touched ``rows`` of ``table`` break in ``after``."""
+    """Every rule that the touched ``rows`` of ``table`` break in ``after``.
+
+    ``assigned`` names the columns an update sets; None means that the rows are new.
+    """
     spark = rows.sparkSession
     key = PRIMARY_KEYS[table]
     parts = []
@@ -93,20 +112,17 @@ def check_rows(
         parts.append(_violation(rows.filter(F.col(c).isNull()), table, "not_null", NOT_NULL_RANK))
     for i, rule in enumerate(rules.for_table(table)):
         parts.append(_violation(rows.filter(rule.broken()), table, rule.name, CHECK + i))
-    if new_keys:
-        stored = before[table].select(key)
-        clash = rows.join(stored, key, "left_semi")
-        repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        parts.append(_violation(clash, table, "primary_key", UNIQUE))
-        parts.append(_violation(repeated, table, "primary_key", UNIQUE))
-        if table == "performance_metrics":
-            day_keys = ["placement_id", "stat_date"]
-            clash_day = rows.join(before[table].select(*day_keys), day_keys, "left_semi")
-            parts.append(_violation(clash_day, table, "unique_placement_day", UNIQUE + 1))
+    if assigned is None or key in assigned:
+        parts.append(_violation(_repeated(after[table], rows, [key]), table, "primary_key", UNIQUE))
+    day = ["placement_id", "stat_date"]
+    if table == "performance_metrics" and (assigned is None or set(day) & set(assigned)):
+        parts.append(_violation(_repeated(after[table], rows, day), table, "unique_placement_day", UNIQUE + 1))
+    if assigned is not None and key in assigned:
+        parts += _orphans(before, after, table)
     if view is not None:
         parts.append(_violation(rows.filter(~view.shows()), table, "view_check", VIEW))
-    if references_changed:
-        for fk in parents_of(table):
+    for fk in parents_of(table):
+        if assigned is None or fk.column in assigned:
             parent_keys = after[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
             missing = rows.filter(F.col(fk.column).isNotNull()).join(
                 parent_keys, fk.column, "left_anti"
@@ -128,7 +144,8 @@ class Change:
 
     ``affected`` holds the matched, inserted or removed rows per table (what a
     dry run counts; cascaded rows are listed under their own table).
-    ``rewrites`` names the tables whose new contents must be written.
+    ``rewrites`` names the tables whose new contents must be written, and
+    ``cascaded`` those of them that only lose rows of removed parents.
     """
 
     name: str
@@ -138,6 +155,7 @@ class Change:
     affected: dict[str, DataFrame]
     violations: DataFrame
     details: dict[str, DataFrame] = field(default_factory=dict)
+    cascaded: tuple[str, ...] = ()
 
     def dry_run(self) -> DataFrame:
         """Rows each table would see touched, one row per table; writes nothing."""
@@ -165,20 +183,24 @@ class Change:
     def apply(self, root: str) -> Dataset:
         """Write the rewritten tables under ``root`` (a new folder), all or nothing.
 
-        Every violation is checked before anything is written. Tables are
-        written parents first, and a commit marker is written last, so a
+        Every violation is checked before anything is written. Tables that would
+        only lose dependants but lose none are left out. Tables are written parents first, and a commit marker is written last, so a
         reader can tell a finished write from one cut short.
         """
         rejected = self.rejection()
         if rejected is not None:
             raise ChangeRejected(self.name, *rejected)
-        tables = Dataset({t: self.after[t] for t in self.rewrites})
+        changed = tuple(
+            t for t in self.rewrites if t not in self.cascaded or not self.affected[t].isEmpty()
+        )
+        tables = Dataset({t: self.after[t] for t in changed})
         write_dataset(tables, root)
         spark = self.violations.sparkSession
-        spark.createDataFrame([(self.name, ",".join(self.rewrites))], "change string, tables string") \
+        spark.createDataFrame([(self.name, ",".join(changed))], "change string, tables string") \
             .coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_committed")
-        written = load_dataset(spark, root, self.rewrites)
-        return self.after.replace(**{t: written[t] for t in self.rewrites})
+        written = load_dataset(spark, root, changed)
+        same = {t: self.before[t] for t in self.rewrites if t not in changed}
+        return self.after.replace(**same, **{t: written[t] for t in changed})
 
 
 def _with_defaults(table: str, rows: DataFrame, now: dt.datetime | None) -> DataFrame:
@@ -227,7 +249,7 @@ def insert_rows(
     full = _with_defaults(table, rows, now)
     inserted = rows.select(*[F.col(c) for c in keep], key).join(full, key) if keep else full
     after = ds.replace(**{table: ds[table].unionByName(full)})
-    violations = check_rows(ds, after, table, full, rules, view, new_keys=True)
+    violations = check_rows(ds, after, table, full, rules, view)
     return Change(name, ds, after, (table,), {table: full}, violations, {"inserted": inserted})
 
 
@@ -300,13 +322,7 @@ def update_where(
     new_table = new_flagged.drop("_matched")
     touched = new_flagged.filter("_matched").drop("_matched")
     after = ds.replace(**{table: new_table})
-    key = PRIMARY_KEYS[table]
-    fk_columns = {fk.column for fk in parents_of(table)}
-    violations = check_rows(
-        ds, after, table, touched, rules, view,
-        new_keys=key in assignments,
-        references_changed=bool(fk_columns & set(assignments)),
-    )
+    violations = check_rows(ds, after, table, touched, rules, view, assigned=assignments)
     details = {"flagged": new_flagged.withColumnRenamed("_matched", "changed")}
     return Change(name, ds, after, (table,), {table: touched}, violations, details)
 
@@ -342,7 +358,8 @@ def delete_rows(ds: Dataset, table: str, kept: DataFrame, removed: DataFrame,
     affected = {t: removed_rows.get(t, ds[t].limit(0)) for t in STORED_TABLES}
     rewrites = tuple(t for t in STORED_TABLES if t in new_tables)
     empty = spark.createDataFrame([], VIOLATION_SCHEMA)
-    return Change(name, ds, after, rewrites, affected, empty, {"removed": removed})
+    cascaded = tuple(t for t in rewrites if t != table)
+    return Change(name, ds, after, rewrites, affected, empty, {"removed": removed}, cascaded)
 
 
 def delete_cascade(ds: Dataset, table: str, predicate: Column, view: View | None = None,

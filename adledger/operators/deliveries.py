@@ -8,7 +8,7 @@ byte-identical copy of it) changes nothing. The winner is found with one
 map-side; a vendor or placement holding a large share of lines therefore
 never gathers in one task. The merge into the stored facts is a full outer
 join on (placement_id, stat_date); a stored fact keeps its metric_id and new
-placement-days get keys above the stored maximum derived from the day itself.
+placement-days get the next keys above the stored maximum.
 
 An optional *versions* table (one row per placement-day with the received_at,
 batch_id and line_no of the line applied last) lets a continuous load apply
@@ -31,6 +31,7 @@ from adledger.functions.text import (
     trim_ascii,
     with_numeral,
 )
+from adledger.operators.keys import assign_keys
 from adledger.schema import MEASURES, MONEY, PERFORMANCE_METRICS, conform
 from adledger.session import stage
 
@@ -135,6 +136,13 @@ def winners(typed: DataFrame, placements: DataFrame) -> DataFrame:
 VERSION_TYPE = "struct<received_at:timestamp_ntz,batch_id:bigint,line_no:int>"
 
 
+def with_new_ids(current: DataFrame, win: DataFrame, base_key: int) -> DataFrame:
+    """``win`` with ``_new_id``: for each placement-day that ``current`` lacks, a key above ``base_key``."""
+    stored = current.join(win.select(*DAY), DAY, "left_semi").select(*DAY)
+    fresh = win.select(*DAY).join(stored, DAY, "left_anti")
+    return win.join(assign_keys(fresh, "_new_id", DAY, base_key), DAY, "left")
+
+
 def merge(current: DataFrame, win: DataFrame, base_key: int) -> DataFrame:
     """Merge winning lines into facts; returns the facts plus ``_version``.
 
@@ -142,18 +150,18 @@ def merge(current: DataFrame, win: DataFrame, base_key: int) -> DataFrame:
     line applied to each row before (NULL for rows never touched by a line).
     A winner replaces a row's measures and revenue only when it is newer than
     that version, so re-applying old lines changes nothing. Stored rows keep
-    their metric_id; new placement-days get ``new_metric_id``.
+    their metric_id. ``win`` is read several times, so pass it stored.
     """
     if "_ov" not in current.columns:
         current = current.withColumn("_ov", F.lit(None).cast(VERSION_TYPE))
     payload = [*MEASURES, "revenue"]
-    w = win.select(
-        *DAY, F.struct(*VERSION).alias("_wv"), *[F.col(c).alias(f"_w_{c}") for c in payload]
+    w = with_new_ids(current, win, base_key).select(
+        *DAY, "_new_id", F.struct(*VERSION).alias("_wv"), *[F.col(c).alias(f"_w_{c}") for c in payload]
     )
     joined = current.join(w, DAY, "full_outer")
     take = F.col("_wv").isNotNull() & (F.col("_ov").isNull() | (F.col("_wv") > F.col("_ov")))
     return joined.select(
-        F.coalesce(F.col("metric_id"), new_metric_id(base_key)).alias("metric_id"),
+        F.coalesce("metric_id", "_new_id").alias("metric_id"),
         *DAY,
         *[F.when(take, F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c) for c in payload],
         F.when(take, F.col("_wv")).otherwise(F.col("_ov")).alias("_version"),
@@ -186,7 +194,7 @@ def upsert_rows(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
         current = metrics.join(
             versions.select(*DAY, F.struct(*VERSION).alias("_ov")), DAY, "left"
         )
-    merged = merge(current, winners(typed, placements), base_key)
+    merged = merge(current, stage(winners(typed, placements), "winners"), base_key)
     return merged.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in PERFORMANCE_METRICS.fields],
         *[F.col(f"_version.{c}").alias(c) for c in VERSION],
@@ -209,28 +217,6 @@ def upsert(metrics: DataFrame, lines: DataFrame, placements: DataFrame,
     return Upsert(conform(out, PERFORMANCE_METRICS), new_versions)
 
 
-# Days since 1970-01-01 take the low 17 bits of a new key (dates up to 2328).
-DAY_BITS = 17
-
-
-def new_metric_id(base_key: int) -> Column:
-    """A key for a new placement-day, derived from the day itself.
-
-    ``base + placement_id * 2^17 + days since 1970 + 1`` is distinct for every
-    placement-day and above ``base``, and it does not depend on which lines
-    arrive together, so a continuous load in any split ends with the same keys
-    as one batch. An id that would not fit in 64 bits fails the job (ANSI
-    arithmetic) rather than collide.
-    """
-    days = F.datediff(F.col("stat_date"), F.lit("1970-01-01").cast("date")).cast("long")
-    return (
-        F.lit(base_key).cast("long")
-        + F.col("placement_id") * F.lit(1 << DAY_BITS)
-        + days
-        + F.lit(1)
-    )
-
-
 def max_key(metrics: DataFrame) -> int:
     value = metrics.agg(F.max("metric_id").alias("m")).first()["m"]
     return int(value) if value is not None else 0
@@ -322,7 +308,7 @@ WITH w AS (
   FULL OUTER JOIN w ON pm.placement_id = w.placement_id AND pm.stat_date = w.d
 )
 SELECT coalesce(metric_id, (SELECT coalesce(max(metric_id), 0) FROM performance_metrics)
-         + placement_id * 131072 + (stat_date - DATE '1970-01-01') + 1) AS metric_id,
+         + row_number() OVER (PARTITION BY metric_id IS NULL ORDER BY placement_id, stat_date)) AS metric_id,
        stat_date, {', '.join(MEASURES)}, revenue, placement_id
 FROM merged
 """

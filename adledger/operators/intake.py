@@ -129,8 +129,8 @@ def load_requests(ds: Dataset, intake: DataFrame, rules: RuleSet = DEFAULT_RULES
     view = ACTIVE_CAMPAIGNS if only_active else None
     violations = _union(
         [
-            check_rows(ds, after, "campaigns", new_campaigns, rules, view, new_keys=True),
-            check_rows(ds, after, "budget_allocations", new_budgets, rules, new_keys=True),
+            check_rows(ds, after, "campaigns", new_campaigns, rules, view),
+            check_rows(ds, after, "budget_allocations", new_budgets, rules),
         ],
         intake.sparkSession,
     )

@@ -78,12 +78,12 @@ def raise_budgets(ds: Dataset, campaign_ids: DataFrame, fraction: Decimal | str,
                              "numeric_overflow", TYPE)
     checks = check_rows(ds, after, "budget_allocations",
                         touched.filter(~F.col("_overflow")).drop("changed", "_overflow"),
-                        rules, references_changed=False)
+                        rules, assigned=("amount_allocated",))
     # A stored row may break a rule that was added later. The raise is refused only for a
     # breach of its own; the others are reported beside the new table.
     stored = check_rows(ds, ds, "budget_allocations",
                         joined.filter(match).select(*budgets.columns), rules,
-                        references_changed=False)
+                        assigned=("amount_allocated",))
     same = ["table_name", "row_key", "rule"]
     violations = _union([type_errors, checks.join(stored.select(*same), same, "left_anti")
                          .select(*checks.columns)], budgets.sparkSession)

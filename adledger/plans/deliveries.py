@@ -37,12 +37,16 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.check_types(read_table(spark, root, "metric_deliveries"))
 
 
-def stream_metric_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Continuous form of the daily load, run over every delivery file now present."""
+def stream_metric_deliveries(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Continuous form of the daily load, run over every delivery file now present.
+
+    Name a ``state`` folder on shared storage to go on where the last run on it ended;
+    without one, the load starts from the stored facts in a new folder.
+    """
     from adledger.streaming.deliveries import stream_metric_deliveries as run_stream
 
     ds = load_dataset(spark, root, ["placements", "performance_metrics"])
-    state = new_run_dir(spark, "stream_metric_deliveries")
+    state = state or new_run_dir(spark, "stream_metric_deliveries")
     return run_stream(
         spark,
         # A file stream reads a folder or a pattern; this one matches the table's files.

@@ -6,30 +6,33 @@ applied (there is no watermark that could drop them); a line older than the
 one already applied to its placement-day never overrides it; and any split of
 the input into micro-batches ends in the same table.
 
-The stream keeps its own copy of the facts under ``<state>/facts``,
-partitioned by month of ``stat_date``, with the version (received_at,
-batch_id, line_no) of the line applied to each row stored beside it. A
-micro-batch reads only the months its winning lines touch, merges them, and
-overwrites just those month partitions, so the work per batch grows with the
-batch, not with the whole table. The merge is idempotent: a batch re-run after
-a failure, from Spark's own progress checkpoint, rewrites the same months with
-the same rows, so a restart loses nothing and counts nothing twice.
+The stream keeps its own copy of the facts under ``<state>/facts``, by month of
+``stat_date``, with the version (received_at, batch_id, line_no) of the line
+applied to each row stored beside it. A micro-batch reads only the months its
+winning lines touch and writes their new contents to a new folder. One small file,
+written last, then names that folder for those months. A stop before it leaves the
+old months in place and the batch runs again; a stop after it finds the batch applied.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adledger.operators import deliveries
 from adledger.schema import METRIC_DELIVERIES, PERFORMANCE_METRICS
 from adledger.sources.export import path_exists
 
 MONTH = "stat_month"
+COMMIT = "name string, epoch long, month string, folder string"
+FACTS = StructType(PERFORMANCE_METRICS.fields + [METRIC_DELIVERIES[c] for c in deliveries.VERSION])
 
 
-def _month(col: str = "stat_date"):
-    return F.date_format(F.col(col), "yyyy-MM")
+def _month():
+    return F.coalesce(F.date_format("stat_date", "yyyy-MM"), F.lit("none"))
 
 
 class MetricStream:
@@ -39,68 +42,71 @@ class MetricStream:
                  placements: DataFrame):
         self.spark = spark
         self.state = state.rstrip("/")
-        self.facts_path = f"{self.state}/facts"
         self.initial_metrics = initial_metrics
         self.placements = placements
-        # New keys stay above the maximum of the facts the stream started from.
-        self.base_key = deliveries.max_key(initial_metrics)
-
-    def _marker_exists(self, name: str) -> bool:
-        """Whether a marker was written; any error but a missing path is raised."""
-        return path_exists(self.spark, f"{self.state}/commits/{name}")
 
-    def _mark(self, name: str, detail: str = "") -> None:
-        self.spark.createDataFrame([(name, detail)], "marker string, detail string") \
-            .coalesce(1).write.mode("overwrite").json(f"{self.state}/commits/{name}")
+    def _commits(self) -> DataFrame:
+        """Which folder each applied batch wrote each month to; any error but a missing path is raised."""
+        path = f"{self.state}/commits"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], COMMIT)
+        return self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true").json(path)
+
+    def _applied(self, name: str) -> bool:
+        return not self._commits().filter(F.col("name") == name).isEmpty()
+
+    def _write(self, facts: DataFrame, name: str, epoch: int, months: list[str] | None = None) -> None:
+        """Store new contents of some months (default: all that ``facts`` holds), then name their folder."""
+        folder = f"facts/{uuid.uuid4().hex}"
+        facts.select(*FACTS.fieldNames(), _month().alias(MONTH)) \
+            .write.partitionBy(MONTH).parquet(f"{self.state}/{folder}")
+        if months is None:
+            months = [r[0] for r in facts.select(_month()).distinct().collect()]
+        self._commit(name, epoch, months, folder)
+
+    def _commit(self, name: str, epoch: int, months: list[str], folder: str | None) -> None:
+        rows = [(name, epoch, month, folder) for month in months or [None]]
+        self.spark.createDataFrame(rows, COMMIT).coalesce(1) \
+            .write.mode("overwrite").json(f"{self.state}/commits/{name}")
 
     def bootstrap(self) -> None:
-        """Copy the starting facts into the month-partitioned state, once."""
-        if self._marker_exists("bootstrap"):
-            return
-        start = self.initial_metrics.select(
-            *PERFORMANCE_METRICS.fieldNames(),
-            F.lit(None).cast("timestamp_ntz").alias("received_at"),
-            F.lit(None).cast("bigint").alias("batch_id"),
-            F.lit(None).cast("int").alias("line_no"),
-            _month().alias(MONTH),
-        )
-        start.write.mode("overwrite").partitionBy(MONTH).parquet(self.facts_path)
-        self._mark("bootstrap")
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.facts_path)
+        """Copy the starting facts into the state, once."""
+        if not self._applied("bootstrap"):
+            nothing = [F.lit(None).cast(FACTS[c].dataType).alias(c) for c in deliveries.VERSION]
+            self._write(self.initial_metrics.select("*", *nothing), "bootstrap", -1)
+
+    def _stored(self, months: list[str] | None = None) -> DataFrame:
+        """The facts of the given months (default: all) as the applied batches left them."""
+        latest = self._commits().filter("month is not null").groupBy("month") \
+            .agg(F.max_by("folder", "epoch").alias("folder"))
+        if months is not None:
+            latest = latest.filter(F.col("month").isin(months))
+        # One row per calendar month, a bounded list.
+        paths = [f"{self.state}/{r.folder}/{MONTH}={r.month}" for r in latest.collect()]
+        return self.spark.read.schema(FACTS).parquet(*paths) if paths else self.spark.createDataFrame([], FACTS)
 
     def current(self) -> DataFrame:
         """The facts as they stand, in the stored table's columns."""
-        return self._stored().select(*[
-            F.col(f.name).cast(f.dataType).alias(f.name) for f in PERFORMANCE_METRICS.fields
-        ])
+        return self._stored().select(*PERFORMANCE_METRICS.fieldNames())
 
     def apply_batch(self, lines: DataFrame, epoch: int) -> None:
-        """Merge one micro-batch into the months it touches."""
+        """Merge one micro-batch into the months it touches, unless that was done before."""
+        name = f"epoch={epoch}"
+        if self._applied(name):
+            return
         typed = deliveries.typed_once(lines)
         deliveries.quarantine(lines, self.placements, typed).write.mode("overwrite").parquet(
-            f"{self.state}/quarantine/epoch={epoch}"
+            f"{self.state}/quarantine/{name}"
         )
         win = deliveries.winners(typed, self.placements).checkpoint()
-        # The touched months: at most one value per calendar month, a bounded list.
-        months = sorted(r[0] for r in win.select(_month().alias("m")).distinct().collect())
-        if months:
-            stored = self._stored().filter(F.col(MONTH).isin(months))
-            version = F.when(
-                F.col("received_at").isNotNull(),
-                F.struct(*[F.col(c) for c in deliveries.VERSION]),
-            )
-            current = stored.select(*PERFORMANCE_METRICS.fieldNames(), version.alias("_ov"))
-            # Stored before writing: the write replaces the very partitions it reads.
-            merged = deliveries.merge(current, win, self.base_key).select(
-                *PERFORMANCE_METRICS.fieldNames(),
-                *[F.col(f"_version.{c}").alias(c) for c in deliveries.VERSION],
-                _month().alias(MONTH),
-            ).checkpoint()
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy(MONTH).parquet(self.facts_path)
-        self._mark(f"epoch={epoch}", ",".join(months))
+        months = sorted(r[0] for r in win.select(_month()).distinct().collect())
+        if not months:
+            self._commit(name, epoch, [], None)
+            return
+        version = F.when(F.col("received_at").isNotNull(), F.struct(*deliveries.VERSION))
+        current = self._stored(months).select(*PERFORMANCE_METRICS.fieldNames(), version.alias("_ov"))
+        merged = deliveries.merge(current, win, deliveries.max_key(self._stored()))
+        self._write(merged.select(*PERFORMANCE_METRICS.fieldNames(), "_version.*"), name, epoch, months)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Process every delivery file now under ``source`` and return the facts."""

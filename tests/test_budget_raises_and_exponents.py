@@ -33,7 +33,7 @@ def test_huge_exponents_give_zero_or_no_amount(spark, exponent):
 def test_a_failed_marker_read_is_not_taken_for_a_new_stream(spark, sf001, tmp_path):
     ds = load_dataset(spark, sf001)
     stream = MetricStream(spark, str(tmp_path), ds["performance_metrics"], ds["placements"])
-    assert not stream._marker_exists("bootstrap")
+    assert not stream._applied("bootstrap")
 
     class Broken:
         def __getattr__(self, name):
@@ -41,4 +41,4 @@ def test_a_failed_marker_read_is_not_taken_for_a_new_stream(spark, sf001, tmp_pa
 
     stream.spark = Broken()
     with pytest.raises(OSError, match="storage is away"):
-        stream._marker_exists("bootstrap")
+        stream._applied("bootstrap")

@@ -141,14 +141,12 @@ def test_latest_arrival_wins_and_bad_lines_are_quarantined(spark):
                    (3, 6): "bad_date", (3, 7): "bad_measure", (3, 8): "bad_revenue",
                    (4, 2): "bad_measure"}
     out = deliveries.upsert(ds["performance_metrics"], lines, ds["placements"])
-    # A new placement-day's key: stored maximum + placement_id * 2^17 + days since 1970 + 1.
-    new_id = 6 + 11 * 131072 + (D(2024, 1, 1) - D(1970, 1, 1)).days + 1
     got = {(r.placement_id, r.stat_date): (r.metric_id, r.impressions, r.engagements, r.revenue)
            for r in out.metrics.collect()}
     assert got == {
         (10, D(2024, 1, 1)): (5, 300, None, Decimal("1.50")),
         (10, D(2024, 1, 2)): (6, 2, 2, Decimal("1.00")),
-        (11, D(2024, 1, 1)): (new_id, 7, None, Decimal("1.50")),
+        (11, D(2024, 1, 1)): (7, 7, None, Decimal("1.50")),
     }
 
 
@@ -158,7 +156,16 @@ def test_stream_in_any_split_equals_the_batch_load(spark):
     metrics = read_table(spark, root, "performance_metrics")
     placements = read_table(spark, root, "placements")
     batch = deliveries.upsert(metrics, lines, placements).metrics
-    expected = sorted(tuple(r) for r in batch.collect())
+    known = {r.metric_id for r in metrics.collect()}
+
+    def content(df):
+        """All rows without the ids of new placement-days, which must be distinct and above the stored ones."""
+        rows = df.collect()
+        new = [r.metric_id for r in rows if r.metric_id not in known]
+        assert len(set(new)) == len(new) and min(new) > max(known)
+        return sorted(((r.metric_id if r.metric_id in known else 0, *r[1:]) for r in rows), key=str)
+
+    expected = content(batch)
 
     scratch = tempfile.mkdtemp(prefix="run-")
     source = os.path.join(scratch, "incoming")
@@ -171,11 +178,12 @@ def test_stream_in_any_split_equals_the_batch_load(spark):
         )
     stream = MetricStream(spark, os.path.join(scratch, "state"), metrics, placements)
     first = stream.run(os.path.join(source, "*"), max_files_per_trigger=1)
-    assert sorted(tuple(r) for r in first.collect()) == expected
+    assert content(first) == expected
+    ids = sorted(tuple(r) for r in first.collect())
     # A restart on the same state finds nothing new and keeps the same table.
     again = MetricStream(spark, os.path.join(scratch, "state"), metrics, placements)
     rerun = again.run(os.path.join(source, "*"), max_files_per_trigger=1)
-    assert sorted(tuple(r) for r in rerun.collect()) == expected
+    assert sorted(tuple(r) for r in rerun.collect()) == ids
 
 
 def test_check_types_reports_each_field_once(spark):
