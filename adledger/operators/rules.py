@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +62,7 @@ class RowRule:
         return F.coalesce(~self.holds(), F.lit(False))
 
     def to_json(self) -> dict:
-        return {
-            "name": self.name,
-            "table": self.table,
-            "condition": self.condition,
-            "validated": self.validated,
-        }
+        return asdict(self)
 
 
 DEFAULT_ROW_RULES: tuple[RowRule, ...] = (
@@ -139,7 +134,8 @@ class RuleSet:
 
     @staticmethod
     def from_json(text: str) -> "RuleSet":
-        return RuleSet(tuple(RowRule(**d) for d in json.loads(text)))
+        saved = json.loads(text)
+        return RuleSet(tuple(RowRule(**{**d, "report_columns": tuple(d["report_columns"])}) for d in saved))
 
 
 DEFAULT_RULES = RuleSet()
@@ -313,29 +309,16 @@ def audit_integrity(ds: Dataset, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     together; keys and foreign keys add one grouping or anti-join each.
     """
     parts = []
-    null_counts = []
     for table in STORED_TABLES:
-        df = ds[table]
-        table_rules = rules.for_table(table)
-        aggs = [
-            F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"null_{c}")
-            for c in NOT_NULL[table]
-        ] + [F.count_if(r.broken()).alias(f"rule_{r.name}") for r in table_rules]
-        counts = df.agg(*aggs)
-        null_total = sum((F.coalesce(F.col(f"null_{c}"), F.lit(0)) for c in NOT_NULL[table]),
-                         F.lit(0))
-        null_counts.append(counts.select(null_total.cast("bigint").alias("violations")))
-        for r in table_rules:
-            parts.append(
-                counts.select(
-                    F.lit(r.name).alias("rule"),
-                    F.lit(table).alias("table_name"),
-                    F.col(f"rule_{r.name}").cast("bigint").alias("violations"),
-                )
-            )
-    not_null = _union_all(null_counts).agg(F.sum("violations").cast("bigint").alias("violations"))
-    parts.append(not_null.select(F.lit("not_null").alias("rule"), F.lit("*").alias("table_name"),
-                                 "violations"))
+        nulls = sum((F.col(c).isNull().cast("bigint") for c in NOT_NULL[table]), F.lit(0))
+        counted = [("not_null", "*", F.coalesce(F.sum(nulls), F.lit(0)))]
+        counted += [(r.name, table, F.count_if(r.broken())) for r in rules.for_table(table)]
+        counts = ds[table].agg(*[n.cast("bigint").alias(f"n{i}") for i, (_, _, n) in enumerate(counted)])
+        lines = F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.lit(where).alias("table_name"), F.col(f"n{i}").alias("violations"))
+            for i, (rule, where, _) in enumerate(counted)
+        ])
+        parts.append(counts.select(F.explode(lines).alias("line")).select("line.*"))
     pk = check_primary_key(ds).agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("v"))
     parts.append(pk.select(F.lit("primary_key").alias("rule"), F.lit("*").alias("table_name"),
                            F.col("v").alias("violations")))
@@ -348,7 +331,7 @@ def audit_integrity(ds: Dataset, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     fk = check_foreign_keys(ds).agg(F.count(F.lit(1)).cast("bigint").alias("v"))
     parts.append(fk.select(F.lit("foreign_key").alias("rule"), F.lit("*").alias("table_name"),
                            F.col("v").alias("violations")))
-    return _union_all(parts)
+    return _union_all(parts).groupBy("rule", "table_name").agg(F.sum("violations").alias("violations"))
 
 
 def audit_samples(ds: Dataset, per_rule: int = 10, rules: RuleSet = DEFAULT_RULES) -> DataFrame:

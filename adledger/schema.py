@@ -134,6 +134,12 @@ CAMPAIGN_INTAKE = _struct(
     ("currency", StringType()),
 )
 
+# Read beside the stored tables: what placements cost per day, in US dollars, and currency rates.
+PLACEMENT_SPEND = _struct(("placement_id", LongType()), ("stat_date", DateType()), ("spend", MONEY))
+EXCHANGE_RATES = _struct(
+    ("currency", StringType()), ("rate_date", DateType()), ("rate_to_usd", DecimalType(12, 6))
+)
+
 # Stored tables in parent-before-child order: restores write in this order,
 # cascades and reports list tables in it.
 STORED_TABLES: tuple[str, ...] = (
@@ -156,6 +162,8 @@ SCHEMAS: dict[str, StructType] = {
     "performance_metrics": PERFORMANCE_METRICS,
     "metric_deliveries": METRIC_DELIVERIES,
     "campaign_intake": CAMPAIGN_INTAKE,
+    "placement_spend": PLACEMENT_SPEND,
+    "exchange_rates": EXCHANGE_RATES,
 }
 
 PRIMARY_KEYS: dict[str, str] = {

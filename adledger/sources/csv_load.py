@@ -35,6 +35,9 @@ from adledger.schema import PRIMARY_KEYS, SCHEMAS
 # A NUL byte never occurs in the text, so only unquoted empty fields read as NULL.
 NO_NULL_TEXT = "\u0000"
 
+# Column that marks records with too few or too many fields.
+MISFIT = "_misfit"
+
 # Fixed-width text columns and their width.
 CHAR_WIDTH = {("budget_allocations", "currency"): 3}
 
@@ -54,13 +57,17 @@ class LoadRefused(Exception):
         self.row_key = row_key
 
 
-def read_csv_text(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Every field as text, named by the table's declared columns in order."""
-    names = SCHEMAS[table].fieldNames()
+def read_csv_text(spark: SparkSession, table: str, path: str, quoted_newlines: bool = True) -> DataFrame:
+    """Every field as text, named by the table's declared columns in order.
+
+    ``MISFIT`` holds the whole record where it has too few or too many fields, else NULL.
+    """
+    names = [*SCHEMAS[table].fieldNames(), MISFIT]
     text_schema = StructType([StructField(n, StringType(), True) for n in names])
     return (
         spark.read.schema(text_schema)
-        .options(header="true", escape='"', multiLine="true", nullValue=NO_NULL_TEXT,
+        .options(header="true", escape='"', multiLine=quoted_newlines, nullValue=NO_NULL_TEXT,
+                 mode="PERMISSIVE", columnNameOfCorruptRecord=MISFIT,
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )
@@ -110,17 +117,19 @@ def typed_from_text(raw: DataFrame, table: str) -> DataFrame:
     bad = F.lit(None).cast("string")
     for name, ok in reversed(fits):
         bad = F.when(~ok, F.lit(name)).otherwise(bad)
+    bad = F.when(F.col(MISFIT).isNotNull(), F.lit("number of fields")).otherwise(bad)
     return df.select(*typed, bad.alias("_bad"))
 
 
-def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a headed CSV into ``table``'s types; any value that does not fit fails the load.
+def load_csv(spark: SparkSession, table: str, path: str, quoted_newlines: bool = True) -> DataFrame:
+    """Read a headed CSV into ``table``'s types; any value or row length that does not fit fails the load.
 
-    The result is stored once (a checkpoint) so the check and the caller's
+    A file whose quoted fields never span lines can be read with ``quoted_newlines`` off, which
+    lets Spark split it over many tasks. The result is stored once (a checkpoint) so the check and the caller's
     write read the same rows. Keys and rules are checked by the insert that
     follows (see ``changes.insert_rows``).
     """
-    typed = typed_from_text(read_csv_text(spark, table, path), table).checkpoint()
+    typed = typed_from_text(read_csv_text(spark, table, path, quoted_newlines), table).checkpoint()
     key = PRIMARY_KEYS.get(table)
     first = typed.filter(F.col("_bad").isNotNull()).limit(1).collect()
     if first:

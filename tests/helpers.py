@@ -22,7 +22,7 @@ def make_dataset(spark: SparkSession, **tables: list[tuple]) -> Dataset:
     frames = {}
     for name in STORED_TABLES:
         frames[name] = spark.createDataFrame(tables.get(name, []), SCHEMAS[name])
-    for name in ("metric_deliveries", "campaign_intake"):
+    for name in ("metric_deliveries", "campaign_intake", "placement_spend", "exchange_rates"):
         if name in tables:
             frames[name] = spark.createDataFrame(tables[name], SCHEMAS[name])
     return Dataset(frames)

@@ -125,3 +125,11 @@ def test_views_register_twice_and_named_queries_bind_arguments(spark):
     hostile = sql.run_named_query(spark, ds, "campaigns_by_vendor",
                                   vendor_name="x' OR '1'='1").collect()
     assert hostile == []
+
+
+@pytest.mark.parametrize("row", ["3,10.00", "3,10.00,USD,more"])
+@pytest.mark.parametrize("quoted_newlines", [True, False])
+def test_short_and_long_rows_fail_the_load(spark, row, quoted_newlines):
+    path = _csv(f"campaign_id,amount_allocated,currency\n1,5.00,USD\n{row}\n")
+    with pytest.raises(LoadRefused):
+        load_csv(spark, "budget_allocations", path, quoted_newlines)
