@@ -113,16 +113,11 @@ def campaigns_by_vendor(ds: Dataset, vendor_name: str = "Grandvista Social Ads")
     )
 
 
-def _channel_facts(ds: Dataset, channel_id: int) -> DataFrame:
-    placements = ds["placements"].filter(F.col("channel_id") == F.lit(channel_id))
-    return ds["performance_metrics"].join(
-        placements.select("placement_id", "campaign_id", "channel_id"), "placement_id"
-    )
-
-
 def channel_stats(ds: Dataset, channel_id: int = 2) -> DataFrame:
     """Total impressions and clicks of one channel; no row when it has no facts."""
-    totals = _channel_facts(ds, channel_id).groupBy("channel_id").agg(
+    placements = ds["placements"].filter(F.col("channel_id") == F.lit(channel_id))
+    per_placement = _per_placement(ds, "impressions", "clicks", placements=placements)
+    totals = per_placement.groupBy("channel_id").agg(
         F.sum("impressions").cast("bigint").alias("total_impressions"),
         F.sum("clicks").cast("bigint").alias("total_clicks"),
     )
@@ -162,7 +157,9 @@ def channel_flights(ds: Dataset, channel_id: int = 3) -> DataFrame:
 
 def channel_bookings_by_campaign(ds: Dataset, channel_id: int = 1) -> DataFrame:
     """Confirmed bookings per campaign on one channel; missing counts count as 0."""
-    per_campaign = _channel_facts(ds, channel_id).groupBy("campaign_id").agg(
+    placements = ds["placements"].filter(F.col("channel_id") == F.lit(channel_id))
+    per_placement = _per_placement(ds, "confirmed_bookings", placements=placements)
+    per_campaign = per_placement.groupBy("campaign_id").agg(
         F.sum(F.coalesce(F.col("confirmed_bookings"), F.lit(0))).cast("bigint").alias(
             "total_bookings"
         )
