@@ -2,7 +2,8 @@
 
 A line is boilerplate when the share of the host's pages that contain it exceeds a ratio.
 The frequency is relative to the site, so a menu of a small site goes while a sentence that
-many sites quote once stays.
+many sites quote once stays. Sites rotate their footers, notices and advertisements, so each wording
+reaches only a small share of the pages; the default ratio finds up to about a hundred in turn.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def drop_boilerplate_lines(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
-    max_ratio: float = 0.3,
+    max_ratio: float = 0.01,
     min_pages: int = 3,
 ) -> DataFrame:
     """One row per page: its host, line counts and the text that stays.

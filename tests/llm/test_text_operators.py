@@ -107,6 +107,17 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert (found[10].text, found[10].host, found[11].n_lines) == ("", "", 0)
 
 
+def test_rotating_footers_of_a_large_site_go(spark):
+    page = "<p>Text {}</p><footer>Notice {}</footer>"
+    rows = [(i, f"http://large.example/{i}", page.format(i // 2, i % 80)) for i in range(400)]
+    rows += [(400 + i, f"http://small.example/{i}", page.format(i, 0)) for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: (r.text, r.n_dropped) for r in drop_boilerplate_lines(pages).collect()}
+    assert found == {i: (f"Text {i // 2}", 1) for i in range(400)} | {
+        400 + i: (f"Text {i}\nNotice 0", 0) for i in range(2)
+    }
+
+
 def test_every_close_pair_collides_in_some_mask():
     masks = covering_masks(4)
     for _ in range(2000):
