@@ -153,6 +153,17 @@ def identify_languages(
     return rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def letterless(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id) of every row whose text is null or holds no letter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in chunks(batches):
+            bare = [doc_id for doc_id, text in zip(ids, texts, strict=True) if not _LETTER.search(text)]
+            yield pa.RecordBatch.from_arrays([pa.array(bare, pa.int64())], names=["doc_id"])
+
+    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long")
+
+
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id's decimal text falls into one of several folds."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adledger.llm.common import without
 from adledger.llm.decontamination import find_contaminated
 from adledger.llm.exact_dedup import exact_duplicates
-from adledger.llm.language_id import UNKNOWN, identify_languages, train_language_model
+from adledger.llm.language_id import UNKNOWN, identify_languages, letterless, train_language_model
 from adledger.llm.sentencepiece_codec import encode_pieces
 from adledger.llm.simhash import simhash_components
 from adledger.session import new_run_dir
@@ -21,7 +21,10 @@ from adledger.session import new_run_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and those that hold no letter."""
-    named = identify_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:  # No row is labelled, so every text would count as unknown.
+        return without(docs, letterless(docs))
+    named = identify_languages(docs, model)
     return without(docs, named.where(named.lang_pred == UNKNOWN))
 
 

@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from adledger.llm import language_id, pii, toxicity
 from adledger.llm.decontamination import find_contaminated
 from adledger.llm.elias_fano import EliasFano
@@ -196,6 +197,12 @@ def test_languages_are_learned_and_letterless_texts_are_not_named(spark, sf001):
     assert unlabelled.predict(["some words"])[0] == ["und"]
 
 
+def test_an_unlabelled_corpus_keeps_its_prose(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = by_id(corpus_pipeline.known_language(spark, unlabelled, ""))
+    assert sorted(kept) == [7 * i for i, text in enumerate(TEXTS) if any(map(str.isalpha, text or ""))]
+
+
 def test_insults_are_found_with_gaps():
     bad = {"idiot": 9, "moron": 9, "worthless": 9}
     model = toxicity.fit_svm(bad, [w for w in WORDS if len(w) > 3])
