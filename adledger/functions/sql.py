@@ -1,14 +1,17 @@
 """Reports callable from SQL: table functions and named queries with bound arguments.
 
 ``register(spark, ds)`` exposes the stored tables as session views and
-creates three SQL table functions over them:
+creates four SQL table functions over them:
 
+* ``f_campaign_revenue()`` — revenue per campaign;
 * ``f_top_campaign_revenue(limit_n)`` — the top campaigns by revenue;
 * ``f_vendor_revenue()`` — revenue per vendor;
 * ``f_campaign_daily_bookings(campaign)`` — one campaign's bookings per day.
 
-The limit is applied as ``row_number() <= limit_n``; with a literal argument
-Spark plans it as a distributed top-k, so no task sorts all campaigns.
+Spark refuses a function's argument in LIMIT, so ``f_top_campaign_revenue`` filters on
+``row_number() <= limit_n``, which from a limit of 1,000 on sorts all campaigns in one task.
+The named query orders and limits ``f_campaign_revenue()`` instead, a distributed top-k at
+any limit.
 
 ``run_named_query`` runs one of the named report texts with typed arguments
 bound as parameter markers, never pasted into the SQL text.
@@ -24,18 +27,25 @@ PER_PLACEMENT = """
   SELECT placement_id, sum(revenue) AS revenue FROM performance_metrics GROUP BY placement_id
 """
 
-TOP_CAMPAIGN_REVENUE_FUNCTION = f"""
+CAMPAIGN_REVENUE_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION f_campaign_revenue()
+RETURNS TABLE (campaign_id BIGINT, name STRING, total_revenue DECIMAL(22,2))
+RETURN
+SELECT c.campaign_id, c.name, CAST(r.total AS DECIMAL(22,2)) AS total_revenue
+FROM (
+  SELECT p.campaign_id, sum(f.revenue) AS total
+  FROM ({PER_PLACEMENT}) f JOIN placements p ON f.placement_id = p.placement_id
+  GROUP BY p.campaign_id
+) r JOIN campaigns c ON c.campaign_id = r.campaign_id
+"""
+
+TOP_CAMPAIGN_REVENUE_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION f_top_campaign_revenue(limit_n INT DEFAULT 5)
 RETURNS TABLE (campaign_id BIGINT, name STRING, total_revenue DECIMAL(22,2))
 RETURN
 SELECT campaign_id, name, total_revenue FROM (
-  SELECT c.campaign_id, c.name, CAST(r.total AS DECIMAL(22,2)) AS total_revenue,
-         row_number() OVER (ORDER BY r.total DESC NULLS FIRST, c.campaign_id) AS rn
-  FROM (
-    SELECT p.campaign_id, sum(f.revenue) AS total
-    FROM ({PER_PLACEMENT}) f JOIN placements p ON f.placement_id = p.placement_id
-    GROUP BY p.campaign_id
-  ) r JOIN campaigns c ON c.campaign_id = r.campaign_id
+  SELECT *, row_number() OVER (ORDER BY total_revenue DESC NULLS FIRST, campaign_id) AS rn
+  FROM f_campaign_revenue()
 ) WHERE rn <= limit_n
 """
 
@@ -63,6 +73,7 @@ GROUP BY f.stat_date
 """
 
 FUNCTIONS = (
+    CAMPAIGN_REVENUE_FUNCTION,
     TOP_CAMPAIGN_REVENUE_FUNCTION,
     VENDOR_REVENUE_FUNCTION,
     CAMPAIGN_DAILY_BOOKINGS_FUNCTION,
@@ -80,8 +91,8 @@ def register(spark: SparkSession, ds: Dataset) -> None:
 # Report texts with named parameter markers, run by ``run_named_query``.
 NAMED_QUERIES: dict[str, str] = {
     "top_campaign_revenue": """
-        SELECT * FROM f_top_campaign_revenue(:n)
-        ORDER BY total_revenue DESC NULLS FIRST, campaign_id""",
+        SELECT * FROM f_campaign_revenue()
+        ORDER BY total_revenue DESC NULLS FIRST, campaign_id LIMIT greatest(:n, 0)""",
     "vendor_revenue": """
         SELECT * FROM f_vendor_revenue() ORDER BY revenue DESC NULLS FIRST, vendor_id""",
     "campaign_daily_bookings": """

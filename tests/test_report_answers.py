@@ -43,10 +43,17 @@ def values(df):
     return [tuple(row) for row in df.collect()]
 
 
+def test_a_large_limit_sorts_no_campaigns_in_one_task(spark, ds):
+    plan = sql.sql_top_campaign_revenue(spark, ds, 5000)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject(limit=5000" in plan and "Window" not in plan
+
+
 def test_revenue_reports_and_their_sql_forms(spark, ds):
     top = [(3, "c3", None), (2, "c2", Decimal("20.00")), (1, "c1", Decimal("9.50"))]
     assert values(reports.top_campaign_revenue(ds)) == values(sql.sql_top_campaign_revenue(spark, ds)) == top
     assert values(sql.run_named_query(spark, ds, "top_campaign_revenue", n=2)) == top[:2]
+    assert values(sql.sql_top_campaign_revenue(spark, ds, 0)) == values(sql.sql_top_campaign_revenue(spark, ds, -1)) == []
+    assert sorted(values(spark.sql("SELECT * FROM f_top_campaign_revenue(2)"))) == sorted(top[:2])
     vendors = [(2, "Same", Decimal("24.00")), (1, "Same", Decimal("5.50"))]
     assert values(reports.vendor_revenue(ds)) == values(sql.sql_vendor_revenue(spark, ds)) == vendors
 
