@@ -1,7 +1,7 @@
 """Find exact copies of documents, moving only the rows that may have one.
 
-Two filter passes come first. The first counts, per 64-bit text hash, whether a second row
-has the same hash. The second packs the repeated hashes into a bit filter of fixed size,
+Two passes over the hashes come first. The first counts exactly, by a shuffle of the 64-bit text
+hashes alone, which of them a second row has. The second packs the repeated hashes into a bit filter of fixed size,
 which is small enough to send everywhere. A row that misses the filter has no copy and goes
 straight to the result. Only the other rows are shuffled, by the SHA-256 of their text, so
 a false hit of the filter costs a little traffic and never changes a result.
