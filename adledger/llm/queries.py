@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adledger.llm import (
     decontamination,
@@ -16,6 +17,7 @@ from adledger.llm import (
     line_dedup,
     pii,
     sentencepiece_codec,
+    sharding,
     simhash,
     substring_dedup,
     token_files,
@@ -92,3 +94,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card and phone numbers."""
     return pii.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document, over eight shards with equal numbers of rows."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sized = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    dealt = sharding.shard_rows(sized, shards=8, by=("doc_id", "text_crc32", "size"))
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
