@@ -20,6 +20,7 @@ from adledger.llm import (
     sharding,
     simhash,
     substring_dedup,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -106,3 +107,11 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealt.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document."""
+    index = token_alignment.index_links(
+        _table(spark, data_dir, "documents"), _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")
+    )
+    return token_alignment.score_documents(index)
