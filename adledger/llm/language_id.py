@@ -10,7 +10,6 @@ so that a quoted passage in another language does not decide for the whole.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,11 @@ FEATURES = 1 << 15
 _SHIFT = np.uint32(32 - 15)
 #: Characters of a window.
 WINDOW = 2000
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; fractions, superscripts and other numbers are none."""
+    return any(map(str.isalpha, text))
 
 
 def presence(texts: list[str]) -> np.ndarray:
@@ -55,7 +58,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The best language of each text and its score between 0 and 1."""
-        lettered = np.array([bool(_LETTER.search(text)) for text in texts])
+        lettered = np.array([has_letter(text) for text in texts])
         names = np.full(len(texts), UNKNOWN, object)
         scores = np.zeros(len(texts))
         if self.languages and lettered.any():
@@ -158,7 +161,7 @@ def letterless(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in chunks(batches):
-            bare = [doc_id for doc_id, text in zip(ids, texts, strict=True) if not _LETTER.search(text)]
+            bare = [doc_id for doc_id, text in zip(ids, texts, strict=True) if not has_letter(text)]
             yield pa.RecordBatch.from_arrays([pa.array(bare, pa.int64())], names=["doc_id"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long")

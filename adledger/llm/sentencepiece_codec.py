@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -49,9 +50,15 @@ class PieceCodec:
                 self.texts[i] = b""
             elif not (library.is_unknown(i) or library.is_unused(i)):
                 self.ids[library.id_to_piece(i)] = i
+        #: What each id stands for, with blanks in place of the space mark.
+        self.written = pa.array([t.replace(SPACE.encode(), b" ") for t in self.texts], pa.large_binary())
         self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
         self.unknown = library.unk_id()
         self.window = max(map(len, self.ids))
+        #: The longest piece with the same last two characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         self.units_stand_alone = not any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p) for p in self.ids)
         self.joined = {pair for piece in self.ids for pair in zip(piece, piece[1:], strict=False)}
         self.words: dict[str, bytes] = {}
@@ -59,8 +66,6 @@ class PieceCodec:
 
     def _stays_apart(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` by score ends with exactly these two pieces."""
-        if (known := self.pairs.get((left, right))) is not None:
-            return known
         parts = list(left + right)
         while len(parts) > 1:
             merged = [self.scores.get(a + b) for a, b in zip(parts, parts[1:], strict=False)]
@@ -76,15 +81,18 @@ class PieceCodec:
 
     def pieces(self, text: str) -> Iterator[str]:
         """The pieces of text whose blanks are already written as the space mark."""
+        ids, pairs, reach = self.ids, self.pairs, self.reach
         base = 0  # position in the text where the kept window starts; it is a final boundary
         last = [""]  # for each kept position, the piece that ends there
         for end in range(1, len(text) + 1):
-            for start in range(max(base, end - self.window), end):
+            longest = reach.get(text[end - 2 : end] if end > 1 else text[0], 1)
+            for start in range(max(base, end - longest), end):
                 piece = text[start:end]
-                if piece not in self.ids and end - start > 1:
+                if piece not in ids and end - start > 1:
                     continue
                 before = last[start - base]
-                if not before or self._stays_apart(before, piece):
+                apart = not before or pairs.get((before, piece))
+                if apart or (apart is None and self._stays_apart(before, piece)):
                     last.append(piece)
                     break
             if len(last) > 4 * self.window or end == len(text):
@@ -135,11 +143,13 @@ class PieceCodec:
             self.words[unit] = self._unit(unit)
         return np.frombuffer(b"".join(map(self.words.__getitem__, units)), "<i4")
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids, without the blank that encoding puts in front."""
-        joined = b"".join(map(self.texts.__getitem__, ids.tolist()))
-        text = joined.decode("utf-8", "replace").replace(SPACE, " ")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """The texts of ids that lie back to back, each without the blank that encoding puts in front."""
+        pieces = self.written.take(pa.array(ids))
+        places = np.frombuffer(pieces.buffers()[1], np.int64)[np.append(0, np.cumsum(sizes))].tolist()
+        data = pieces.buffers()[2].to_pybytes()
+        texts = [data[i:j].decode("utf-8", "replace") for i, j in zip(places, places[1:], strict=False)]
+        return [text.removeprefix(" ") for text in texts]
 
 
 @lru_cache(maxsize=2)
@@ -164,10 +174,12 @@ def encode_pieces(
             encoded = [codec.encode(text) for text in texts]
             sizes = np.array([len(e) for e in encoded])
             offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-            restored = [codec.decode(e) == text for e, text in zip(encoded, texts, strict=True)]
+            every = np.concatenate(encoded)
+            decoded = codec.decode(every, sizes)
+            restored = [back == text for back, text in zip(decoded, texts, strict=True)]
             columns = [
                 pa.array(ids, pa.int64()),
-                pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(encoded))),
+                pa.ListArray.from_arrays(offsets, pa.array(every)),
                 pa.array(sizes, pa.int64()),
                 pa.array(restored),
             ]
@@ -184,7 +196,9 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            texts = [codec.decode(np.array(ids or [], int)) for ids in batch.column("ids").to_pylist()]
+            ids = batch.column("ids")
+            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            texts = codec.decode(ids.flatten().to_numpy(), sizes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"]
             )

@@ -218,8 +218,8 @@ def _bitmaps(block: int, total: int, pairs: np.ndarray, docs: np.ndarray, times:
 
     Digit 0 has all documents of a pair; digit k those where bit k - 1 of the number of further links is set.
     """
-    digit, chosen = 0, np.ones(len(pairs), bool)
-    while chosen.any():
+    for digit in range(int(times.max() - 1).bit_length() + 1):
+        chosen = (times - 1) >> (digit - 1) & 1 == 1 if digit else np.ones(len(pairs), bool)
         ids, numbers = pairs[chosen], docs[chosen]
         starts = np.flatnonzero(np.diff(ids, prepend=-1))
         sizes = np.diff(np.append(starts, len(ids)))
@@ -248,10 +248,6 @@ def _bitmaps(block: int, total: int, pairs: np.ndarray, docs: np.ndarray, times:
                 plain=np.full(n, many),
                 docs=stored,
             )
-        digit += 1
-        chosen = (times - 1) >> (digit - 1) & 1 == 1
-        if not ((times - 1) >> (digit - 1)).any():
-            return
 
 
 class _Block:

@@ -59,16 +59,16 @@ class WordTokenizer(dict):
 
     def _encode_word(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)
-        if not letters.isalpha():
+        plain = letters.lower() if letters.isascii() else self.library.normalizer.normalize_str(letters)
+        if not (letters.isalpha() and plain.isalpha()):  # Lower case can part a letter from its mark.
             coded = self._pack(self.library.encode(word, add_special_tokens=False).ids)
-        elif letters != word or (letters.isascii() and not letters.islower()):
-            plain = letters.lower() if letters.isascii() else letters
-            coded = self[plain] + (self[word[len(letters) :]] if letters != word else b"")
-        elif (letters := word if word.isascii() else self.library.normalizer.normalize_str(word)).isalpha():
-            symbols = letters if letters.isascii() else self.to_symbols(letters)[0][0]
+        elif letters != word:
+            coded = self[letters] + self[word[len(letters) :]]
+        elif plain != word and plain.isascii():
+            coded = self[plain]
+        else:
+            symbols = plain if plain.isascii() else self.to_symbols(plain)[0][0]
             coded = self._pack([token.id for token in self.library.model.tokenize(symbols)])
-        else:  # lower case parted a letter from its mark
-            coded = self._pack(self.library.encode(word, add_special_tokens=False).ids)
         return coded
 
     def _pack(self, ids: list[int]) -> bytes:
