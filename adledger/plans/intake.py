@@ -22,9 +22,11 @@ def load_campaign_intake(spark: SparkSession, root: str) -> DataFrame:
     ds, intake = _open(spark, root)
     change, outcome = load_requests(ds, intake)
     change.details["rejected"].write.parquet(f"{new_run_dir(spark, 'intake')}/quarantine")
-    run_change(spark, change, "load_campaign_intake")
+    written = F.lit(run_change(spark, change, "load_campaign_intake"))
     return outcome.select(
-        "request_id", F.col("reason").isNull().alias("accepted"), "campaign_id"
+        "request_id",
+        (F.col("reason").isNull() & written).alias("accepted"),
+        F.when(written, F.col("campaign_id")).alias("campaign_id"),
     )
 
 
@@ -67,7 +69,7 @@ def insert_campaigns_through_active_view(spark: SparkSession, root: str) -> Data
     )
     out = new_run_dir(spark, "insert_campaigns_through_active_view")
     outcome.filter(F.col("reason") == "view_check").write.parquet(f"{out}/refused")
-    run_change(spark, only_campaigns, "insert_campaigns_through_active_view")
+    written = run_change(spark, only_campaigns, "insert_campaigns_through_active_view")
     return candidates.join(outcome, "request_id").select(
-        "request_id", F.col("reason").isNull().alias("accepted")
+        "request_id", (F.col("reason").isNull() & F.lit(written)).alias("accepted")
     )

@@ -46,31 +46,36 @@ def run_change(spark: SparkSession, change: Change, job: str) -> bool:
     return False
 
 
+def _after(change: Change, table: str, written: bool) -> DataFrame:
+    """The table as the job left it, with ``changed`` set on the rows it wrote anew (none if refused)."""
+    return change.details["flagged"] if written else change.before[table].withColumn("changed", F.lit(False))
+
+
 def close_ended_campaigns(spark: SparkSession, root: str) -> DataFrame:
     change = maintenance.close_ended_campaigns(load_dataset(spark, root))
-    run_change(spark, change, "close_ended_campaigns")
-    return change.details["flagged"].select("campaign_id", "status", "changed")
+    written = run_change(spark, change, "close_ended_campaigns")
+    return _after(change, "campaigns", written).select("campaign_id", "status", "changed")
 
 
 def bump_active_budgets(spark: SparkSession, root: str) -> DataFrame:
     change = maintenance.bump_active_budgets(load_dataset(spark, root))
-    run_change(spark, change, "bump_active_budgets")
-    return change.details["flagged"].select("campaign_id", "amount_allocated", "changed")
+    written = run_change(spark, change, "bump_active_budgets")
+    return _after(change, "budget_allocations", written).select("campaign_id", "amount_allocated", "changed")
 
 
 def bump_active_budgets_count(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the active-budget raise and return how many budgets it matched."""
+    """Apply the active-budget raise and return how many budgets it updated."""
     change = maintenance.bump_active_budgets(load_dataset(spark, root))
-    run_change(spark, change, "bump_active_budgets_count")
-    return change.affected["budget_allocations"].agg(
+    written = run_change(spark, change, "bump_active_budgets_count")
+    return change.affected["budget_allocations"].where(F.lit(written)).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_updated")
     )
 
 
 def bump_recently_booked_budgets(spark: SparkSession, root: str) -> DataFrame:
     change = maintenance.bump_recently_booked_budgets(load_dataset(spark, root))
-    run_change(spark, change, "bump_recently_booked_budgets")
-    return change.details["flagged"].select("campaign_id", "amount_allocated", "changed")
+    written = run_change(spark, change, "bump_recently_booked_budgets")
+    return _after(change, "budget_allocations", written).select("campaign_id", "amount_allocated", "changed")
 
 
 def delete_metrics_range(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +93,8 @@ def delete_unused_assets(spark: SparkSession, root: str) -> DataFrame:
 def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
     """Close ended campaigns, raise active budgets, report each campaign's final state."""
     change = maintenance.nightly_maintenance(load_dataset(spark, root))
-    run_change(spark, change, "nightly_maintenance")
-    after = change.after
+    written = run_change(spark, change, "nightly_maintenance")
+    after = change.after if written else change.before
     return after["campaigns"].select("campaign_id", "status").join(
         after["budget_allocations"].select("campaign_id", "amount_allocated"), "campaign_id", "left"
     )

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators.changes import (
+    Change,
+    ChangeRejected,
     delete_through_view,
     insert_rows,
     insert_through_view,
     update_through_view,
+    update_where,
 )
+from adledger.operators.rules import DEFAULT_RULES
 from adledger.operators.views import (
     ACTIVE_CAMPAIGNS,
     REELS_CHANNEL_ID,
@@ -22,6 +26,7 @@ from adledger.operators.views import (
 )
 from adledger.plans.maintenance import run_change
 from adledger.schema import Dataset
+from adledger.session import new_run_dir
 from adledger.sources.tables import load_dataset
 
 
@@ -47,8 +52,8 @@ def copy_placement_new_flight(spark: SparkSession, root: str,
     )
     change = insert_through_view(ds, REELS_PLACEMENTS, rows, order_by=["source_placement_id"],
                                  keep=["source_placement_id"])
-    run_change(spark, change, "copy_placement_new_flight")
-    return change.details["inserted"].select(
+    written = run_change(spark, change, "copy_placement_new_flight")
+    return change.details["inserted"].where(F.lit(written)).select(
         "placement_id", "campaign_id", "channel_id", "vendor_id", "asset_id",
         "flight_start", "flight_end",
     )
@@ -109,7 +114,8 @@ def insert_assets_with_defaults(spark: SparkSession, root: str,
     """Append copies of playable-or-unset videos, omitting created_at and compliance_ok.
 
     The omitted columns take their defaults (``now`` and true); a column given
-    as NULL stays NULL. Any new row breaking an asset rule rejects them all.
+    as NULL stays NULL. Any new row breaking an asset rule rejects them all, and
+    then no row is returned.
     """
     ds = load_dataset(spark, root)
     assets = ds["creative_assets"]
@@ -123,13 +129,56 @@ def insert_assets_with_defaults(spark: SparkSession, root: str,
     )
     change = insert_rows(ds, "creative_assets", rows, now=now, order_by=["source_asset_id"],
                          keep=["source_asset_id"], name="insert_assets_with_defaults")
-    run_change(spark, change, "insert_assets_with_defaults")
-    return change.details["inserted"].select(
+    written = run_change(spark, change, "insert_assets_with_defaults")
+    return change.details["inserted"].where(F.lit(written)).select(
         "source_asset_id", "asset_type", "title", "url_or_path", "dimensions", "duration_sec",
         "created_at", "compliance_ok",
     )
 
 
+def bulk_writes(ds: Dataset, day: dt.date | str = "2030-01-01") -> dict[str, Change]:
+    """Seven bulk writes by name, none of them applied.
+
+    Only ``new_day`` keeps all rules, unless results for ``day`` are stored already. Inserted rows
+    get new keys and copy what isn't set here; inserted results have no measures.
+    """
+    campaigns, placements, results = ds["campaigns"], ds["placements"], ds["performance_metrics"]
+    day = F.lit(str(day)).cast("date")
+    key = F.col("campaign_id")
+    unknown = campaigns.agg(F.max("campaign_id") + 1).scalar()
+    used = placements.where(key == F.col("campaigns.campaign_id").outer()).exists()
+    per_placement = placements.select("placement_id", day.alias("stat_date"))
+    return {
+        "early_end": insert_rows(
+            ds, "campaigns", campaigns.withColumn("end_date", F.date_sub("start_date", 1))
+            .withColumnRenamed("campaign_id", "source_id"), order_by=["source_id"]),
+        "no_parent": insert_rows(
+            ds, "placements", placements.withColumn("campaign_id", unknown)
+            .withColumnRenamed("placement_id", "source_id"), order_by=["source_id"]),
+        "stored_day": insert_rows(ds, "performance_metrics", results.select("placement_id", "stat_date")),
+        "day_twice": insert_rows(ds, "performance_metrics", per_placement.unionAll(per_placement)),
+        "moved_day": update_where(
+            ds, "performance_metrics", ~DEFAULT_RULES.get("nonnegative_metrics").broken(), {"stat_date": day}),
+        "new_parent_key": update_where(
+            ds.replace(campaigns=campaigns.alias("campaigns")), "campaigns", used, {"campaign_id": key + unknown}),
+        "new_day": insert_rows(ds, "performance_metrics", per_placement),
+    }
+
+
+def checked_write_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Try seven bulk writes, each alone on the stored tables, and report which are refused by what."""
+    out, rows = new_run_dir(spark, "checked_write_cases"), []
+    for name, change in bulk_writes(load_dataset(spark, root)).items():
+        tried = change.affected[change.rewrites[0]].count()
+        try:
+            change.apply(f"{out}/{name}")
+            rule = None
+        except ChangeRejected as refused:
+            rule = refused.rule
+        rows.append((name, tried, rule is None, rule))
+    return spark.createDataFrame(rows, "write_name string, rows_tried bigint, written boolean, rule string")
+
+
 # Reference SQL (DuckDB dialect) at the default parameters.
 COPY_PLACEMENT_NEW_FLIGHT_SQL = """
 SELECT (SELECT max(placement_id) FROM placements) + 1 AS placement_id, campaign_id,

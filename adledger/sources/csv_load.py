@@ -9,6 +9,8 @@ run by the executors; only the first failing row reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -30,7 +32,10 @@ from adledger.functions.text import (
     trim_ascii,
     with_numeral,
 )
-from adledger.schema import PRIMARY_KEYS, SCHEMAS
+from adledger.operators.changes import insert_rows
+from adledger.operators.rules import DEFAULT_RULES, RuleSet
+from adledger.schema import PRIMARY_KEYS, SCHEMAS, STORED_TABLES, Dataset
+from adledger.sources.tables import load_dataset, write_dataset
 
 # A NUL byte never occurs in the text, so only unquoted empty fields read as NULL.
 NO_NULL_TEXT = "\u0000"
@@ -57,7 +62,7 @@ class LoadRefused(Exception):
         self.row_key = row_key
 
 
-def read_csv_text(spark: SparkSession, table: str, path: str, quoted_newlines: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, table: str, path: str | list[str], quoted_newlines: bool = True) -> DataFrame:
     """Every field as text, named by the table's declared columns in order.
 
     ``MISFIT`` holds the whole record where it has too few or too many fields, else NULL.
@@ -121,7 +126,7 @@ def typed_from_text(raw: DataFrame, table: str) -> DataFrame:
     return df.select(*typed, bad.alias("_bad"))
 
 
-def load_csv(spark: SparkSession, table: str, path: str, quoted_newlines: bool = True) -> DataFrame:
+def load_csv(spark: SparkSession, table: str, path: str | list[str], quoted_newlines: bool = True) -> DataFrame:
     """Read a headed CSV into ``table``'s types; any value or row length that does not fit fails the load.
 
     A file whose quoted fields never span lines can be read with ``quoted_newlines`` off, which
@@ -135,3 +140,42 @@ def load_csv(spark: SparkSession, table: str, path: str, quoted_newlines: bool =
     if first:
         raise LoadRefused(table, first[0]["_bad"], first[0][key] if key else None)
     return typed.drop("_bad")
+
+
+#: The rules that a first load enforces: allowed values and the order of flight dates.
+FIRST_LOAD_RULES = RuleSet(tuple(r for r in DEFAULT_RULES.rules if r.enum_column or r.name == "flight_dates"))
+
+
+def load_file(spark: SparkSession, table: str, path: str | list[str], loaded: Dataset,
+              rules: RuleSet = FIRST_LOAD_RULES) -> tuple[DataFrame | None, str | None]:
+    """The rows of one file for an empty ``table``, or None and what the first bad row breaks.
+
+    Besides types and row lengths, it checks NOT NULL columns, repeated keys and placement-days,
+    ``rules``, and references to the tables in ``loaded``. Tables that aren't there count as empty.
+    Nothing is written. ``path`` may be a folder, or a list of files that together are one table.
+    """
+    # Only texts can hold line breaks; files of other tables can be split over many tasks.
+    texts = any(isinstance(f.dataType, StringType) for f in SCHEMAS[table].fields)
+    try:
+        rows = load_csv(spark, table, path, quoted_newlines=texts)
+    except LoadRefused as refused:
+        return None, refused.column
+    empty = {t: spark.createDataFrame([], SCHEMAS[t]) for t in STORED_TABLES}
+    rejected = insert_rows(Dataset(empty | dict(loaded) | {table: empty[table]}), table, rows, rules=rules).rejection()
+    return (rows, None) if rejected is None else (None, rejected[0])
+
+
+def load_files(spark: SparkSession, files: Mapping[str, str | list[str]], root: str,
+               rules: RuleSet = FIRST_LOAD_RULES) -> dict[str, str | None]:
+    """Load CSV files into empty tables below ``root``, parents first, each whole or not at all.
+
+    Returns for each table what the first bad row breaks, None where the file was loaded. A
+    file that fails leaves no rows, so files that refer to its rows fail after it.
+    """
+    broken: dict[str, str | None] = {}
+    for table in [t for t in STORED_TABLES if t in files]:
+        done = load_dataset(spark, root, [t for t, reason in broken.items() if reason is None])
+        rows, broken[table] = load_file(spark, table, files[table], done, rules)
+        if rows is not None:
+            write_dataset(Dataset({table: rows}), root)
+    return broken
