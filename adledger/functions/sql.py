@@ -19,8 +19,11 @@ bound as parameter markers, never pasted into the SQL text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from adledger.operators import reports
 from adledger.schema import STORED_TABLES, Dataset
 
 PER_PLACEMENT = """
@@ -107,18 +110,40 @@ NAMED_QUERIES: dict[str, str] = {
           SELECT p.campaign_id FROM placements p
           JOIN media_vendors v ON v.vendor_id = p.vendor_id WHERE v.name = :vendor_name)""",
     "channel_stats": """
-        SELECT ch.channel_id, ch.channel_name,
-               CAST(sum(f.impressions) AS BIGINT) AS total_impressions,
-               CAST(sum(f.clicks) AS BIGINT) AS total_clicks
-        FROM performance_metrics f JOIN placements p ON f.placement_id = p.placement_id
-        JOIN channels ch ON ch.channel_id = p.channel_id
-        WHERE p.channel_id = :channel_id
-        GROUP BY ch.channel_id, ch.channel_name""",
+        WITH per_placement AS (
+          SELECT placement_id, sum(impressions) AS shown, sum(clicks) AS clicked
+          FROM performance_metrics GROUP BY placement_id)
+        SELECT channel_id, any_value(channel_name) AS channel_name,
+               CAST(sum(shown) AS BIGINT) AS total_impressions, CAST(sum(clicked) AS BIGINT) AS total_clicks
+        FROM per_placement JOIN placements USING (placement_id) JOIN channels USING (channel_id)
+        WHERE channel_id = :channel_id GROUP BY channel_id""",
+}
+
+#: Reports that have a name but no SQL text; their parameters are those of the functions.
+NAMED_REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "channel_ctr": reports.channel_ctr,
+    "avg_revenue_for_campaign": reports.avg_revenue_for_campaign,
+    "channel_flights": reports.channel_flights,
+    "channel_bookings_by_campaign": reports.channel_bookings_by_campaign,
+    "campaign_status_counts": reports.campaign_status_counts,
+    "video_compliance_counts": reports.video_compliance_counts,
+    "top_placement_impressions": reports.top_placement_impressions,
+    "list_active_campaigns": reports.list_active_campaigns,
+    "latest_video_assets": reports.latest_video_assets,
+    "top_usd_budgets": reports.top_usd_budgets,
+    "latest_reels_placements": reports.latest_reels_placements,
+    "booking_funnel": reports.booking_funnel,
+    "budget_vs_revenue": reports.budget_vs_revenue,
 }
 
 
 def run_named_query(spark: SparkSession, ds: Dataset, name: str, **args) -> DataFrame:
-    """Run the named report with ``args`` bound as typed parameters."""
+    """Run the named report with ``args`` bound as typed parameters, never pasted into its text.
+
+    An unknown name or argument raises an error that says so.
+    """
+    if name in NAMED_REPORTS:
+        return NAMED_REPORTS[name](ds, **args)
     register(spark, ds)
     return spark.sql(NAMED_QUERIES[name], args=args)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators.keys import assign_keys, current_max
-from adledger.operators.rules import DEFAULT_RULES, RuleSet
+from adledger.operators.rules import DEFAULT_RULES, RuleSet, stored_rules
 from adledger.operators.views import View
 from adledger.schema import (
     DEFAULTS,
@@ -50,6 +50,11 @@ class ChangeRejected(Exception):
         self.row_key = row_key
 
 
+def open_dataset(spark: SparkSession, root: str) -> Dataset:
+    """The stored tables below ``root``, together with the rules added to them so far."""
+    return Dataset(load_dataset(spark, root), stored_rules(spark, root))
+
+
 def _true(predicate: Column) -> Column:
     """True only where ``predicate`` is true; NULL counts as false."""
     return F.coalesce(predicate, F.lit(False))
@@ -97,14 +102,16 @@ def check_rows(
     after: Dataset,
     table: str,
     rows: DataFrame,
-    rules: RuleSet = DEFAULT_RULES,
+    rules: RuleSet | None = None,
     view: View | None = None,
     assigned: Collection[str] | None = None,
 ) -> DataFrame:
     """Every rule that the touched ``rows`` of ``table`` break in ``after``.
 
     ``assigned`` names the columns an update sets; None means that the rows are new.
+    ``rules`` are by default those that ``before`` was opened with.
     """
+    rules = rules or before.rules or DEFAULT_RULES
     spark = rows.sparkSession
     key = PRIMARY_KEYS[table]
     parts = []
@@ -230,7 +237,7 @@ def insert_rows(
     rows: DataFrame,
     now: dt.datetime | None = None,
     order_by: list[str] | None = None,
-    rules: RuleSet = DEFAULT_RULES,
+    rules: RuleSet | None = None,
     view: View | None = None,
     name: str = "insert",
     keep: list[str] | None = None,
@@ -262,7 +269,7 @@ def insert_with_children(
     link: str,
     order_by: list[str],
     now: dt.datetime | None = None,
-    rules: RuleSet = DEFAULT_RULES,
+    rules: RuleSet | None = None,
     view: View | None = None,
 ) -> Change:
     """Insert parents with new keys and give each child its parent's new key.
@@ -299,7 +306,7 @@ def update_where(
     table: str,
     predicate: Column,
     assignments: Mapping[str, Column],
-    rules: RuleSet = DEFAULT_RULES,
+    rules: RuleSet | None = None,
     view: View | None = None,
     name: str = "update",
 ) -> Change:
@@ -373,7 +380,7 @@ def delete_cascade(ds: Dataset, table: str, predicate: Column, view: View | None
 
 
 def insert_through_view(ds: Dataset, view: View, rows: DataFrame, now: dt.datetime | None = None,
-                        order_by: list[str] | None = None, rules: RuleSet = DEFAULT_RULES,
+                        order_by: list[str] | None = None, rules: RuleSet | None = None,
                         keep: list[str] | None = None) -> Change:
     """Insert into the view's table; rows the view would not show are refused."""
     return insert_rows(ds, view.table, rows, now, order_by, rules, view=view,
@@ -382,7 +389,7 @@ def insert_through_view(ds: Dataset, view: View, rows: DataFrame, now: dt.dateti
 
 def update_through_view(ds: Dataset, view: View, predicate: Column,
                         assignments: Mapping[str, Column],
-                        rules: RuleSet = DEFAULT_RULES) -> Change:
+                        rules: RuleSet | None = None) -> Change:
     """Update rows the view shows; an update that moves a row out of the view is refused."""
     return update_where(ds, view.table, predicate, assignments, rules, view=view,
                         name=f"update {view.name}")

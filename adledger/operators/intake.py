@@ -100,7 +100,7 @@ def _budget_rows(rows: DataFrame) -> DataFrame:
     return conform(rows, BUDGET_ALLOCATIONS)
 
 
-def load_requests(ds: Dataset, intake: DataFrame, rules: RuleSet = DEFAULT_RULES,
+def load_requests(ds: Dataset, intake: DataFrame, rules: RuleSet | None = None,
                   only_active: bool = False) -> tuple[Change, DataFrame]:
     """Accept valid requests as new campaigns with budgets.
 

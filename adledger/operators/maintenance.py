@@ -34,7 +34,7 @@ def _date(value: dt.date | str) -> Column:
 
 
 def close_ended_campaigns(ds: Dataset, as_of: dt.date | str = "2026-01-01",
-                          rules: RuleSet = DEFAULT_RULES) -> Change:
+                          rules: RuleSet | None = None) -> Change:
     """Close campaigns that ended before ``as_of`` and are not closed; NULL status stays."""
     ended = (
         (F.col("end_date") < _date(as_of))
@@ -46,7 +46,7 @@ def close_ended_campaigns(ds: Dataset, as_of: dt.date | str = "2026-01-01",
 
 
 def raise_budgets(ds: Dataset, campaign_ids: DataFrame, fraction: Decimal | str,
-                  rules: RuleSet = DEFAULT_RULES, name: str = "raise_budgets") -> Change:
+                  rules: RuleSet | None = None, name: str = "raise_budgets") -> Change:
     """Multiply the budgets of the given campaigns by ``1 + fraction`` once, to the cent.
 
     The product is exact in decimal and rounded half away from zero. A result
@@ -93,7 +93,7 @@ def raise_budgets(ds: Dataset, campaign_ids: DataFrame, fraction: Decimal | str,
 
 
 def bump_active_budgets(ds: Dataset, fraction: Decimal | str = "0.05",
-                        rules: RuleSet = DEFAULT_RULES) -> Change:
+                        rules: RuleSet | None = None) -> Change:
     """Raise the budgets of campaigns whose status is exactly 'active'."""
     active = ds["campaigns"].filter(F.col("status") == F.lit("active"))
     return raise_budgets(ds, active, fraction, rules, name="bump_active_budgets")
@@ -101,7 +101,7 @@ def bump_active_budgets(ds: Dataset, fraction: Decimal | str = "0.05",
 
 def bump_recently_booked_budgets(ds: Dataset, as_of: dt.date | str = "2026-06-01",
                                  days: int = 30, fraction: Decimal | str = "0.10",
-                                 rules: RuleSet = DEFAULT_RULES) -> Change:
+                                 rules: RuleSet | None = None) -> Change:
     """Raise once the budget of each campaign with a confirmed booking since ``as_of - days``.
 
     There is no upper date bound. Placements with a qualifying fact are found
@@ -139,7 +139,7 @@ def delete_unused_assets(ds: Dataset) -> Change:
 
 def nightly_maintenance(ds: Dataset, as_of: dt.date | str = "2026-01-01",
                         fraction: Decimal | str = "0.05",
-                        rules: RuleSet = DEFAULT_RULES) -> Change:
+                        rules: RuleSet | None = None) -> Change:
     """Close ended campaigns, then raise active budgets, as one change on one date.
 
     A campaign closed by the first step is not raised by the second. Both

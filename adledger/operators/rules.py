@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.schema import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, STORED_TABLES, Dataset
+from adledger.session import lasting_dir, path_exists
 
 # Allowed values of the four enumerated columns.
 CAMPAIGN_STATUSES = ("active", "planned", "paused", "closed")
@@ -262,26 +263,34 @@ def check_unique_placement_day(ds: Dataset) -> DataFrame:
     )
 
 
-def orphans(ds: Dataset, fk) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent row."""
-    child = ds[fk.child]
-    parent_keys = ds[fk.parent].select(F.col(fk.parent_key).alias(fk.column))
+def check_foreign_keys(ds: Dataset) -> DataFrame:
+    """Child rows whose non-NULL reference has no parent row, one row per such reference.
+
+    All references of a row are unfolded first, so each child table is scanned once and one
+    anti-join tests them all.
+    """
+    references = []
+    for table in dict.fromkeys(fk.child for fk in FOREIGN_KEYS):
+        held = F.array(*[
+            F.struct(F.lit(fk.parent).alias("parent"), F.lit(fk.column).alias("fk_column"),
+                     F.col(fk.column).alias("missing_value"))
+            for fk in FOREIGN_KEYS if fk.child == table
+        ])
+        references.append(ds[table].select(
+            F.lit(table).alias("child_table"), F.col(PRIMARY_KEYS[table]).alias("row_key"),
+            F.explode(held).alias("held")))
+    keys = [
+        ds[parent].select(F.lit(parent).alias("parent"), F.col(PRIMARY_KEYS[parent]).alias("missing_value"))
+        for parent in dict.fromkeys(fk.parent for fk in FOREIGN_KEYS)
+    ]
     return (
-        child.filter(F.col(fk.column).isNotNull())
-        .join(parent_keys, fk.column, "left_anti")
-        .select(
-            F.lit(fk.child).alias("child_table"),
-            F.lit(fk.column).alias("fk_column"),
-            F.col(PRIMARY_KEYS[fk.child]).alias("row_key"),
-            F.col(fk.column).alias("missing_value"),
-        )
+        _union_all(references).select("child_table", "row_key", "held.*")
+        .filter(F.col("missing_value").isNotNull())
+        .join(_union_all(keys), ["parent", "missing_value"], "left_anti")
+        .select("child_table", "fk_column", "row_key", "missing_value")
     )
 
 
-def check_foreign_keys(ds: Dataset) -> DataFrame:
-    return _union_all(orphans(ds, fk) for fk in FOREIGN_KEYS)
-
-
 AUDIT_ORDER = (
     "not_null",
     "primary_key",
@@ -395,6 +404,31 @@ def load_rules(spark: SparkSession, path: str) -> RuleSet:
     return RuleSet.from_json(text)
 
 
+def _editions(spark: SparkSession, root: str) -> tuple[str, int]:
+    """The folder of the rule sets stored for ``root``, and how many there are."""
+    folder = lasting_dir(spark, "rules", root)
+    if not path_exists(spark, folder):
+        return folder, 0
+    names = spark.read.text(folder, recursiveFileLookup=True).select(F.input_file_name().alias("file"))
+    last = names.agg(F.max(F.regexp_extract("file", r"edition-(\d+)", 1).cast("int"))).first()[0]
+    return folder, last or 0
+
+
+def stored_rules(spark: SparkSession, root: str) -> RuleSet:
+    """The rules in force for the tables below ``root``: the default ones and those added since."""
+    folder, last = _editions(spark, root)
+    return load_rules(spark, f"{folder}/edition-{last}") if last else DEFAULT_RULES
+
+
+def store_rules(spark: SparkSession, root: str, rules: RuleSet) -> None:
+    """Put ``rules`` in force for all later changes of the tables below ``root``.
+
+    Each edition is a folder of its own. Of two jobs that store one at the same time, the second fails.
+    """
+    folder, last = _editions(spark, root)
+    save_rules(spark, rules, f"{folder}/edition-{last + 1}")
+
+
 # Reference SQL (DuckDB dialect) for the rule checks. DuckDB's regular
 # expressions use RE2, so white space is spelled out and matches are whole.
 _DUCK_SPACE = r"[^@ \t\n\r\f\x0B]+"

@@ -5,27 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.operators import deliveries
-from adledger.session import new_run_dir
+from adledger.session import edition, lasting_dir
 from adledger.sources.tables import load_dataset, read_table, table_path
+from adledger.streaming.deliveries import MetricStream
+from adledger.streaming.deliveries import stream_metric_deliveries as run_stream
+from adledger.streaming.summary import CampaignSummary
+
+
+def _state(spark: SparkSession, root: str, job: str) -> str:
+    """Where ``job`` remembers what it applied; newly stored facts start a new memory."""
+    return f"{lasting_dir(spark, job, root)}/{edition(spark, table_path(root, 'performance_metrics'))}"
+
+
+def _load(spark: SparkSession, root: str) -> MetricStream:
+    ds = load_dataset(spark, root, ["placements", "performance_metrics"])
+    load = MetricStream(spark, _state(spark, root, "daily_load"), ds["performance_metrics"], ds["placements"])
+    load.load_files(read_table(spark, root, "metric_deliveries"))
+    return load
 
 
 def ingest_metric_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all delivery lines to the stored facts; write the new table and the quarantine.
+    """Apply the delivered files that are new since the last run; return the facts as they are now.
 
-    The new facts (with the version of the line applied to each row stored
-    beside them) and the refused lines are written to a new folder; the
-    returned DataFrame reads the written facts back in the declared schema.
+    The facts, the refused lines and the list of applied files are kept between runs, so a
+    second run without new files changes nothing.
     """
-    ds = load_dataset(spark, root, ["placements", "performance_metrics"])
-    lines = read_table(spark, root, "metric_deliveries")
-    out = new_run_dir(spark, "ingest_metric_deliveries")
-    typed = deliveries.typed_once(lines)
-    deliveries.quarantine(lines, ds["placements"], typed).write.parquet(f"{out}/quarantine")
-    rows = deliveries.upsert_rows(ds["performance_metrics"], lines, ds["placements"], typed=typed)
-    rows.write.parquet(table_path(out, "performance_metrics"))
-    return spark.read.schema(ds["performance_metrics"].schema).parquet(
-        table_path(out, "performance_metrics")
-    )
+    return _load(spark, root).current()
+
+
+def refresh_campaign_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily load, then bring the stored campaign-day summary up to date on the days it touched."""
+    return CampaignSummary(_load(spark, root)).refresh()
 
 
 def quarantine_metric_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -40,18 +50,15 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
 def stream_metric_deliveries(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Continuous form of the daily load, run over every delivery file now present.
 
-    Name a ``state`` folder on shared storage to go on where the last run on it ended;
-    without one, the load starts from the stored facts in a new folder.
+    It goes on where the last run ended. ``state`` may name another folder on shared storage
+    for what is kept between runs.
     """
-    from adledger.streaming.deliveries import stream_metric_deliveries as run_stream
-
     ds = load_dataset(spark, root, ["placements", "performance_metrics"])
-    state = state or new_run_dir(spark, "stream_metric_deliveries")
     return run_stream(
         spark,
         # A file stream reads a folder or a pattern; this one matches the table's files.
         f"{root.rstrip('/')}/metric_deliveries*.parquet",
-        state,
+        state or _state(spark, root, "stream"),
         ds["performance_metrics"],
         ds["placements"],
     )

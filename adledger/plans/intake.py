@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.operators.changes import Change
+from adledger.operators.changes import Change, open_dataset
 from adledger.operators.intake import ORDER, assign_request_keys, load_requests, parse_intake
 from adledger.plans.maintenance import run_change
-from adledger.schema import STORED_TABLES
 from adledger.session import new_run_dir
-from adledger.sources.tables import load_dataset, read_table
+from adledger.sources.tables import read_table
 
 
 def _open(spark: SparkSession, root: str):
-    return load_dataset(spark, root, STORED_TABLES), read_table(spark, root, "campaign_intake")
+    return open_dataset(spark, root), read_table(spark, root, "campaign_intake")
 
 
 def load_campaign_intake(spark: SparkSession, root: str) -> DataFrame:

@@ -83,15 +83,17 @@ def audit_integrity(spark: SparkSession, root: str) -> DataFrame:
 def add_rule(spark: SparkSession, root: str) -> DataFrame:
     """Add 'confirmed bookings never exceed booking requests' to the facts, validated.
 
-    The resulting rule set is saved so later changes are checked against it.
+    Every later change of these tables is checked against the rule, whichever job makes it.
     """
-    ds = load_dataset(spark, root)
+    ds, in_force = load_dataset(spark, root), rules.stored_rules(spark, root)
     added = rules.add_rule(
         ds,
         table="performance_metrics",
         name="bookings_within_requests",
         condition="confirmed_bookings <= booking_requests",
         validate=True,
+        rules=in_force,
     )
-    rules.save_rules(spark, added.rules, f"{new_run_dir(spark, 'add_rule')}/rules")
+    if added.rules != in_force:
+        rules.store_rules(spark, root, added.rules)
     return added.report

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger.operators import maintenance
-from adledger.operators.changes import Change, delete_cascade as cascade, first_violations
+from adledger.operators.changes import Change, delete_cascade as cascade, first_violations, open_dataset
 from adledger.operators.changes import update_where
 from adledger.schema import STORED_TABLES
 from adledger.session import new_run_dir
-from adledger.sources.tables import load_dataset
 
 log = logging.getLogger(__name__)
 
@@ -52,20 +51,20 @@ def _after(change: Change, table: str, written: bool) -> DataFrame:
 
 
 def close_ended_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    change = maintenance.close_ended_campaigns(load_dataset(spark, root))
+    change = maintenance.close_ended_campaigns(open_dataset(spark, root))
     written = run_change(spark, change, "close_ended_campaigns")
     return _after(change, "campaigns", written).select("campaign_id", "status", "changed")
 
 
 def bump_active_budgets(spark: SparkSession, root: str) -> DataFrame:
-    change = maintenance.bump_active_budgets(load_dataset(spark, root))
+    change = maintenance.bump_active_budgets(open_dataset(spark, root))
     written = run_change(spark, change, "bump_active_budgets")
     return _after(change, "budget_allocations", written).select("campaign_id", "amount_allocated", "changed")
 
 
 def bump_active_budgets_count(spark: SparkSession, root: str) -> DataFrame:
     """Apply the active-budget raise and return how many budgets it updated."""
-    change = maintenance.bump_active_budgets(load_dataset(spark, root))
+    change = maintenance.bump_active_budgets(open_dataset(spark, root))
     written = run_change(spark, change, "bump_active_budgets_count")
     return change.affected["budget_allocations"].where(F.lit(written)).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_updated")
@@ -73,26 +72,26 @@ def bump_active_budgets_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bump_recently_booked_budgets(spark: SparkSession, root: str) -> DataFrame:
-    change = maintenance.bump_recently_booked_budgets(load_dataset(spark, root))
+    change = maintenance.bump_recently_booked_budgets(open_dataset(spark, root))
     written = run_change(spark, change, "bump_recently_booked_budgets")
     return _after(change, "budget_allocations", written).select("campaign_id", "amount_allocated", "changed")
 
 
 def delete_metrics_range(spark: SparkSession, root: str) -> DataFrame:
-    change = maintenance.delete_metrics_range(load_dataset(spark, root))
+    change = maintenance.delete_metrics_range(open_dataset(spark, root))
     run_change(spark, change, "delete_metrics_range")
     return change.details["removed"].select("metric_id", "placement_id", "stat_date")
 
 
 def delete_unused_assets(spark: SparkSession, root: str) -> DataFrame:
-    change = maintenance.delete_unused_assets(load_dataset(spark, root))
+    change = maintenance.delete_unused_assets(open_dataset(spark, root))
     run_change(spark, change, "delete_unused_assets")
     return change.details["removed"].select("asset_id", "asset_type")
 
 
 def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
     """Close ended campaigns, raise active budgets, report each campaign's final state."""
-    change = maintenance.nightly_maintenance(load_dataset(spark, root))
+    change = maintenance.nightly_maintenance(open_dataset(spark, root))
     written = run_change(spark, change, "nightly_maintenance")
     after = change.after if written else change.before
     return after["campaigns"].select("campaign_id", "status").join(
@@ -101,12 +100,12 @@ def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dry_run_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.maintenance_dry_run(load_dataset(spark, root))
+    return maintenance.maintenance_dry_run(open_dataset(spark, root))
 
 
 def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Delete closed campaigns with their budgets, placements and daily results."""
-    change = cascade(load_dataset(spark, root), "campaigns", F.col("status") == F.lit("closed"),
+    change = cascade(open_dataset(spark, root), "campaigns", F.col("status") == F.lit("closed"),
                      name="delete_cascade")
     run_change(spark, change, "delete_cascade")
     counts = change.dry_run()
@@ -117,7 +116,7 @@ def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 def update_vendor_terms(spark: SparkSession, root: str, terms: str = "NET30") -> DataFrame:
     """Fill missing billing terms; all vendor rules are rechecked on the changed rows."""
-    ds = load_dataset(spark, root)
+    ds = open_dataset(spark, root)
     change = update_where(ds, "media_vendors", F.col("billing_terms").isNull(),
                           {"billing_terms": F.lit(terms)}, name="update_vendor_terms")
     run_change(spark, change, "update_vendor_terms")

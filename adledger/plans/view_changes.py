@@ -13,6 +13,7 @@ from adledger.operators.changes import (
     delete_through_view,
     insert_rows,
     insert_through_view,
+    open_dataset,
     update_through_view,
     update_where,
 )
@@ -27,7 +28,6 @@ from adledger.operators.views import (
 from adledger.plans.maintenance import run_change
 from adledger.schema import Dataset
 from adledger.session import new_run_dir
-from adledger.sources.tables import load_dataset
 
 
 def _first_key(rows: DataFrame, key: str, *order: Column) -> Column:
@@ -38,7 +38,7 @@ def _first_key(rows: DataFrame, key: str, *order: Column) -> Column:
 def copy_placement_new_flight(spark: SparkSession, root: str,
                               as_of: dt.date | str = "2026-07-01") -> DataFrame:
     """Copy the lowest-id reels placement to a new seven-day flight starting ``as_of``."""
-    ds = load_dataset(spark, root)
+    ds = open_dataset(spark, root)
     source = REELS_PLACEMENTS.rows(ds).orderBy("placement_id").limit(1)
     start = F.lit(str(as_of)).cast("date")
     rows = source.select(
@@ -87,7 +87,7 @@ def _cases(ds: Dataset) -> list[tuple[str, object]]:
 
 def update_through_view_cases(spark: SparkSession, root: str) -> DataFrame:
     """Four updates through the views, each on one row; report which are refused and why."""
-    ds = load_dataset(spark, root)
+    ds = open_dataset(spark, root)
     rows = []
     for name, change in _cases(ds):
         table = change.rewrites[0]
@@ -101,7 +101,7 @@ def update_through_view_cases(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_largest_usd_budget(spark: SparkSession, root: str) -> DataFrame:
     """Delete, through the USD-budgets view, the largest budget (ties: lower campaign_id)."""
-    ds = load_dataset(spark, root)
+    ds = open_dataset(spark, root)
     usd = USD_BUDGETS.rows(ds)
     target = _first_key(usd, "campaign_id", F.desc("amount_allocated"), F.asc("campaign_id"))
     change = delete_through_view(ds, USD_BUDGETS, F.col("campaign_id") == target)
@@ -117,7 +117,7 @@ def insert_assets_with_defaults(spark: SparkSession, root: str,
     as NULL stays NULL. Any new row breaking an asset rule rejects them all, and
     then no row is returned.
     """
-    ds = load_dataset(spark, root)
+    ds = open_dataset(spark, root)
     assets = ds["creative_assets"]
     videos = assets.filter(
         (F.col("asset_type") == "video")
@@ -168,7 +168,7 @@ def bulk_writes(ds: Dataset, day: dt.date | str = "2030-01-01") -> dict[str, Cha
 def checked_write_cases(spark: SparkSession, root: str) -> DataFrame:
     """Try seven bulk writes, each alone on the stored tables, and report which are refused by what."""
     out, rows = new_run_dir(spark, "checked_write_cases"), []
-    for name, change in bulk_writes(load_dataset(spark, root)).items():
+    for name, change in bulk_writes(open_dataset(spark, root)).items():
         tried = change.affected[change.rewrites[0]].count()
         try:
             change.apply(f"{out}/{name}")

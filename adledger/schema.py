@@ -241,8 +241,10 @@ class Dataset(Mapping[str, DataFrame]):
     Changes never mutate a dataset; they build a new one with ``replace``.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame], rules=None):
         self._tables = dict(tables)
+        #: The ``RuleSet`` that changes to these tables keep; None stands for the default rules.
+        self.rules = rules
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]
@@ -256,7 +258,7 @@ class Dataset(Mapping[str, DataFrame]):
     def replace(self, **tables: DataFrame) -> "Dataset":
         merged = dict(self._tables)
         merged.update(tables)
-        return Dataset(merged)
+        return Dataset(merged, self.rules)
 
     def stored(self) -> "Dataset":
         return Dataset({t: self._tables[t] for t in STORED_TABLES if t in self._tables})

@@ -1,112 +1,90 @@
-"""Continuous daily load: apply metric delivery lines as they arrive.
-
-Lines are read as a file stream; each micro-batch is merged into the facts
-with the same rules as the batch load. Late lines for old dates are always
-applied (there is no watermark that could drop them); a line older than the
-one already applied to its placement-day never overrides it; and any split of
-the input into micro-batches ends in the same table.
-
-The stream keeps its own copy of the facts under ``<state>/facts``, by month of
-``stat_date``, with the version (received_at, batch_id, line_no) of the line
-applied to each row stored beside it. A micro-batch reads only the months its
-winning lines touch and writes their new contents to a new folder. One small file,
-written last, then names that folder for those months. A stop before it leaves the
-old months in place and the batch runs again; a stop after it finds the batch applied.
+"""Daily load with a memory: apply metric delivery lines as they arrive, each file once.
+
+Lines come as a file stream or as a table of delivered files; each batch is merged into the
+facts with the same rules. Late lines for old dates are always applied (there is no watermark
+that could drop them); a line older than the one already applied to its placement-day never
+overrides it; and any split of the input into batches ends in the same table.
+
+The load keeps its own copy of the facts by month of ``stat_date``, with the version
+(received_at, batch_id, line_no) of the line applied to each row stored beside it. A batch reads
+and rewrites only the months its winning lines touch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adledger.operators import deliveries
 from adledger.schema import METRIC_DELIVERIES, PERFORMANCE_METRICS
-from adledger.sources.export import path_exists
+from adledger.session import path_exists
+from adledger.streaming.monthly import MonthlyTable, month_of
 
-MONTH = "stat_month"
-COMMIT = "name string, epoch long, month string, folder string"
 FACTS = StructType(PERFORMANCE_METRICS.fields + [METRIC_DELIVERIES[c] for c in deliveries.VERSION])
+FILES = "name string, batch_id long"
+DAYS = "placement_id long, stat_date date"
 
 
-def _month():
-    return F.coalesce(F.date_format("stat_date", "yyyy-MM"), F.lit("none"))
-
-
-class MetricStream:
-    """State of one continuous load rooted at ``state`` (a folder on shared storage)."""
+class MetricStream(MonthlyTable):
+    """State of one continuing load rooted at ``state`` (a folder on shared storage)."""
 
     def __init__(self, spark: SparkSession, state: str, initial_metrics: DataFrame,
                  placements: DataFrame):
-        self.spark = spark
-        self.state = state.rstrip("/")
+        super().__init__(spark, state, FACTS, key="metric_id")
         self.initial_metrics = initial_metrics
         self.placements = placements
 
-    def _commits(self) -> DataFrame:
-        """Which folder each applied batch wrote each month to; any error but a missing path is raised."""
-        path = f"{self.state}/commits"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], COMMIT)
-        return self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true").json(path)
-
-    def _applied(self, name: str) -> bool:
-        return not self._commits().filter(F.col("name") == name).isEmpty()
-
-    def _write(self, facts: DataFrame, name: str, epoch: int, months: list[str] | None = None) -> None:
-        """Store new contents of some months (default: all that ``facts`` holds), then name their folder."""
-        folder = f"facts/{uuid.uuid4().hex}"
-        facts.select(*FACTS.fieldNames(), _month().alias(MONTH)) \
-            .write.partitionBy(MONTH).parquet(f"{self.state}/{folder}")
-        if months is None:
-            months = [r[0] for r in facts.select(_month()).distinct().collect()]
-        self._commit(name, epoch, months, folder)
-
-    def _commit(self, name: str, epoch: int, months: list[str], folder: str | None) -> None:
-        rows = [(name, epoch, month, folder) for month in months or [None]]
-        self.spark.createDataFrame(rows, COMMIT).coalesce(1) \
-            .write.mode("overwrite").json(f"{self.state}/commits/{name}")
-
     def bootstrap(self) -> None:
         """Copy the starting facts into the state, once."""
-        if not self._applied("bootstrap"):
+        if not self.applied("bootstrap"):
             nothing = [F.lit(None).cast(FACTS[c].dataType).alias(c) for c in deliveries.VERSION]
-            self._write(self.initial_metrics.select("*", *nothing), "bootstrap", -1)
-
-    def _stored(self, months: list[str] | None = None) -> DataFrame:
-        """The facts of the given months (default: all) as the applied batches left them."""
-        latest = self._commits().filter("month is not null").groupBy("month") \
-            .agg(F.max_by("folder", "epoch").alias("folder"))
-        if months is not None:
-            latest = latest.filter(F.col("month").isin(months))
-        # One row per calendar month, a bounded list.
-        paths = [f"{self.state}/{r.folder}/{MONTH}={r.month}" for r in latest.collect()]
-        return self.spark.read.schema(FACTS).parquet(*paths) if paths else self.spark.createDataFrame([], FACTS)
+            self.write(self.initial_metrics.select("*", *nothing), "bootstrap", -1)
 
     def current(self) -> DataFrame:
         """The facts as they stand, in the stored table's columns."""
-        return self._stored().select(*PERFORMANCE_METRICS.fieldNames())
+        return self.stored().select(*PERFORMANCE_METRICS.fieldNames())
+
+    def touched(self, name: str) -> DataFrame:
+        """The placement-days that valid lines of one applied batch named."""
+        return self.spark.read.schema(DAYS).parquet(f"{self.state}/touched/{name}")
 
     def apply_batch(self, lines: DataFrame, epoch: int) -> None:
-        """Merge one micro-batch into the months it touches, unless that was done before."""
+        """Merge one batch of lines into the months it touches, unless that was done before."""
         name = f"epoch={epoch}"
-        if self._applied(name):
+        if self.applied(name):
             return
         typed = deliveries.typed_once(lines)
         deliveries.quarantine(lines, self.placements, typed).write.mode("overwrite").parquet(
             f"{self.state}/quarantine/{name}"
         )
         win = deliveries.winners(typed, self.placements).checkpoint()
-        months = sorted(r[0] for r in win.select(_month()).distinct().collect())
+        win.select(*deliveries.DAY).write.mode("overwrite").parquet(f"{self.state}/touched/{name}")
+        months = sorted(r[0] for r in win.select(month_of()).distinct().collect())
         if not months:
             self._commit(name, epoch, [], None)
             return
         version = F.when(F.col("received_at").isNotNull(), F.struct(*deliveries.VERSION))
-        current = self._stored(months).select(*PERFORMANCE_METRICS.fieldNames(), version.alias("_ov"))
-        merged = deliveries.merge(current, win, deliveries.max_key(self._stored()))
-        self._write(merged.select(*PERFORMANCE_METRICS.fieldNames(), "_version.*"), name, epoch, months)
+        current = self.stored(months).select(*PERFORMANCE_METRICS.fieldNames(), version.alias("_ov"))
+        merged = deliveries.merge(current, win, self.top_id())
+        self.write(merged.select(*PERFORMANCE_METRICS.fieldNames(), "_version.*"), name, epoch, months)
+
+    def load_files(self, lines: DataFrame) -> None:
+        """Apply the delivered files in ``lines`` (one per batch_id) that were not applied before.
+
+        The list of files is written first and counts only once the batch is committed.
+        """
+        self.bootstrap()
+        path, commits = f"{self.state}/files", self.commits()
+        if path_exists(self.spark, path):
+            known = self.spark.read.schema(FILES).option("recursiveFileLookup", "true").parquet(path)
+            lines = lines.join(known.join(commits, "name", "left_semi"), "batch_id", "left_anti")
+        if lines.isEmpty():
+            return
+        epoch = commits.agg(F.max("epoch")).first()[0] + 1
+        files = lines.select(F.lit(f"epoch={epoch}").alias("name"), "batch_id").distinct()
+        files.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        self.apply_batch(lines, epoch)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """Process every delivery file now under ``source`` and return the facts."""
