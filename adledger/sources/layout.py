@@ -24,7 +24,10 @@ def interleaved(table: DataFrame, columns: list[str], bits: int = 6) -> Column:
     bounds = table.approxQuantile(columns, shares, 1 / (4 << bits))
     digits = []
     for at, (column, limits) in enumerate(zip(columns, bounds, strict=True)):
-        place = sum((F.coalesce(F.col(column) > v, F.lit(False)).cast("int") for v in sorted(set(limits))), F.lit(0))
+        limits = sorted(set(limits))
+        above = sum((F.coalesce(F.col(column) > v, F.lit(False)).cast("int") for v in limits), F.lit(0))
+        # Few distinct values, or a frequent one, leave fewer ranges; spread them over all digits.
+        place = (above * F.lit((1 << bits) / (len(limits) + 1))).cast("int")
         for bit in range(bits):
             digit = F.shiftright(place, bit).bitwiseAND(F.lit(1)).cast("long")
             digits.append(F.shiftleft(digit, bit * len(columns) + len(columns) - 1 - at))
