@@ -31,6 +31,7 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Words, and pairs of pieces, that one worker remembers.
 REMEMBERED = 400_000
+NEVER = float("-inf")
 
 
 class PieceCodec:
@@ -55,10 +56,12 @@ class PieceCodec:
         self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
         self.unknown = library.unk_id()
         self.window = max(map(len, self.ids))
-        #: The longest piece with the same last two characters.
-        self.reach: dict[str, int] = {}
-        for piece in self.ids:
-            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
+        #: Lengths of the pieces that can end on three given characters, longest first.
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        for piece in sorted(self.ids, key=len):
+            if len(piece) > 2:
+                known = self.lengths.get(piece[-3:]) or ((2, 1) if piece[-2:] in self.ids else (1,))
+                self.lengths[piece[-3:]] = known if len(piece) in known else (len(piece), *known)
         self.units_stand_alone = not any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p) for p in self.ids)
         self.joined = {pair for piece in self.ids for pair in zip(piece, piece[1:], strict=False)}
         self.words: dict[str, bytes] = {}
@@ -66,29 +69,35 @@ class PieceCodec:
 
     def _stays_apart(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` by score ends with exactly these two pieces."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            merged = [self.scores.get(a + b) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max((s for s in merged if s is not None), default=None)
-            if best is None:
-                break
+        parts, border, score = list(left + right), len(left), self.scores.get
+        merged = [score(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+        while merged and (best := max(merged)) > NEVER:
             at = merged.index(best)
+            if at == border - 1:  # this merge joins the two
+                break
+            border -= at < border
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del merged[at]
+            if at:
+                merged[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(merged):
+                merged[at] = score(parts[at] + parts[at + 1], NEVER)
+        apart = parts == [left, right] and not merged[0] > NEVER
         if len(self.pairs) >= REMEMBERED:
             self.pairs.clear()
-        self.pairs[left, right] = parts == [left, right]
-        return parts == [left, right]
+        self.pairs[left, right] = apart
+        return apart
 
     def pieces(self, text: str) -> Iterator[str]:
         """The pieces of text whose blanks are already written as the space mark."""
-        ids, pairs, reach = self.ids, self.pairs, self.reach
+        ids, pairs, lengths = self.ids, self.pairs, self.lengths
         base = 0  # position in the text where the kept window starts; it is a final boundary
         last = [""]  # for each kept position, the piece that ends there
         for end in range(1, len(text) + 1):
-            longest = reach.get(text[end - 2 : end] if end > 1 else text[0], 1)
-            for start in range(max(base, end - longest), end):
+            for length in lengths.get(text[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
+                start = end - length
                 piece = text[start:end]
-                if piece not in ids and end - start > 1:
+                if start < base or (length > 1 and piece not in ids):
                     continue
                 before = last[start - base]
                 apart = not before or pairs.get((before, piece))
