@@ -50,9 +50,9 @@ class ChangeRejected(Exception):
         self.row_key = row_key
 
 
-def open_dataset(spark: SparkSession, root: str) -> Dataset:
-    """The stored tables below ``root``, together with the rules added to them so far."""
-    return Dataset(load_dataset(spark, root), stored_rules(spark, root))
+def open_dataset(spark: SparkSession, root: str, tables: Collection[str] = STORED_TABLES) -> Dataset:
+    """The named tables below ``root``, together with the rules added to them so far."""
+    return Dataset(load_dataset(spark, root, tables), stored_rules(spark, root))
 
 
 def _true(predicate: Column) -> Column:
@@ -318,12 +318,24 @@ def update_where(
     match = _true(predicate)
     if view is not None:
         match = view.shows() & match
-    old = ds[table]
-    flagged = old.withColumn("_matched", match)
+    return _update(ds, table, ds[table].withColumn("_matched", match), assignments, rules, view, name)
+
+
+def update_listed(ds: Dataset, table: str, keys: DataFrame, assignments: Mapping[str, Column],
+                  rules: RuleSet | None = None, name: str = "update") -> Change:
+    """Set columns on the rows whose primary key is among ``keys``; otherwise like ``update_where``."""
+    key = PRIMARY_KEYS[table]
+    listed = keys.select(key).distinct().withColumn("_matched", F.lit(True))
+    flagged = ds[table].join(listed, key, "left").withColumn("_matched", _true(F.col("_matched")))
+    return _update(ds, table, flagged, assignments, rules, None, name)
+
+
+def _update(ds: Dataset, table: str, flagged: DataFrame, assignments: Mapping[str, Column],
+            rules: RuleSet | None, view: View | None, name: str) -> Change:
     cols = [
         (F.when(F.col("_matched"), assignments[c]).otherwise(F.col(c)) if c in assignments
          else F.col(c)).alias(c)
-        for c in old.columns
+        for c in ds[table].columns
     ]
     new_flagged = flagged.select(*cols, F.col("_matched"))
     new_table = new_flagged.drop("_matched")

@@ -6,6 +6,8 @@ summed per placement before they meet, so no amount is added more than once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,20 +42,21 @@ def rates_on(days: DataFrame, rates: DataFrame) -> DataFrame:
     return both.withColumn("rate", latest).where("asked").select("currency", "day", "rate")
 
 
-def budget_vs_spend(ds: Dataset) -> DataFrame:
-    """Each campaign's budget and spend in US dollars, the share used and whether it is overrun.
-
-    A budget is converted at the latest rate on or before the campaign's start.
-    """
+def budgets_in_usd(ds: Dataset) -> DataFrame:
+    """(campaign_id, budget_usd), converted at the latest rate on or before the campaign's start."""
     budgets = (
         ds["budget_allocations"]
         .select("campaign_id", "amount_allocated", F.upper("currency").alias("currency"))
         .join(ds["campaigns"].select("campaign_id", F.col("start_date").alias("day")), "campaign_id")
     )
     rates = rates_on(budgets.select("currency", "day"), ds["exchange_rates"])
-    in_usd = budgets.join(rates, ["currency", "day"]).select(
+    return budgets.join(rates, ["currency", "day"]).select(
         "campaign_id", F.round(F.col("amount_allocated") * F.col("rate"), 2).cast(MONEY_SUM).alias("budget_usd")
     )
+
+
+def budget_vs_spend(ds: Dataset) -> DataFrame:
+    """Each campaign's budget and spend in US dollars, the share used and whether it is overrun."""
     spend = (
         _spend_per_placement(ds)
         .join(ds["placements"].select("placement_id", "campaign_id"), "placement_id")
@@ -63,7 +66,7 @@ def budget_vs_spend(ds: Dataset) -> DataFrame:
     used = percent_ratio(F.col("spend_usd") * 100, F.col("budget_usd") * 100)
     return (
         ds["campaigns"].select("campaign_id")
-        .join(in_usd, "campaign_id", "left")
+        .join(budgets_in_usd(ds), "campaign_id", "left")
         .join(spend, "campaign_id", "left")
         .select("campaign_id", "budget_usd", _or_zero(F.col("spend"), MONEY_SUM).alias("spend_usd"))
         .select(
@@ -100,3 +103,64 @@ def return_on_spend(ds: Dataset) -> DataFrame:
     bookings = F.col("confirmed_bookings")
     cost = F.when(bookings > 0, (rounded_quotient(spend_cents, bookings).cast("decimal(38,2)") / 100).cast("decimal(38,2)"))
     return totals.select("*", cost.alias("cost_per_booking"), _ratio(revenue_cents, spend_cents).alias("return_ratio"))
+
+
+def vendor_statements(ds: Dataset) -> DataFrame:
+    """Per vendor and month: what its placements cost, how much of it no result backs, and when it is due.
+
+    Spend and results meet in one grouping by placement and day, so the facts are read for two
+    columns only. NET terms count from the month's end, prepaid months are due on their first day.
+    """
+    day = ["placement_id", "stat_date"]
+    billed = ds["placement_spend"].select(*day, "spend", F.lit(False).alias("proven"))
+    results = ds["performance_metrics"].select(*day, F.lit(True).alias("proven"))
+    days = billed.unionByName(results, allowMissingColumns=True).groupBy(*day).agg(
+        F.max("spend").alias("spend"), F.max("proven").alias("proven")  # repeated spend rows are equal
+    ).where("spend is not null")
+    unproven = F.when(~F.col("proven"), F.col("spend"))
+    amounts = (
+        days.groupBy("placement_id", F.trunc("stat_date", "month").cast("date").alias("month"))
+        .agg(F.sum("spend").alias("amount"), F.sum(unproven).alias("unproven"))
+        .join(ds["placements"].select("placement_id", "vendor_id"), "placement_id")
+        .groupBy("vendor_id", "month")
+        .agg(
+            F.sum("amount").cast(MONEY_SUM).alias("amount"),
+            _or_zero(F.sum("unproven"), MONEY_SUM).alias("unproven_amount"),
+        )
+    )
+    due = F.when(F.col("billing_terms") == "PREPAID", F.col("month"))
+    for days_to_pay in (15, 30, 45, 60):
+        due = due.when(F.col("billing_terms") == f"NET{days_to_pay}", F.date_add(F.last_day("month"), days_to_pay))
+    vendors = ds["media_vendors"].select("vendor_id", F.col("name").alias("vendor_name"), "billing_terms")
+    return amounts.join(vendors, "vendor_id", "left").select(
+        "vendor_id", "month", "vendor_name", "billing_terms", "amount", "unproven_amount", due.alias("due_date")
+    )
+
+
+def overspent_campaigns(ds: Dataset, as_of: dt.date | str) -> DataFrame:
+    """Active campaigns whose spend up to ``as_of`` is above their budget, and the day each first ran out.
+
+    The running total goes over one row per campaign and day, never over single spend rows.
+    """
+    daily = (
+        ds["placement_spend"].where(F.col("stat_date") <= F.lit(str(as_of)).cast("date")).distinct()
+        .join(ds["placements"].select("placement_id", "campaign_id"), "placement_id")
+        .groupBy("campaign_id", "stat_date").agg(F.sum("spend").alias("spend"))
+    )
+    so_far = Window.partitionBy("campaign_id").orderBy("stat_date").rowsBetween(Window.unboundedPreceding, 0)
+    budgets = budgets_in_usd(ds)
+    spent = (
+        daily.withColumn("total", F.sum("spend").over(so_far)).join(budgets, "campaign_id")
+        .groupBy("campaign_id")
+        .agg(
+            F.sum("spend").alias("spend"),
+            F.min(F.when(F.col("total") > F.col("budget_usd"), F.col("stat_date"))).alias("exhausted_on"),
+        )
+    )
+    return (
+        ds["campaigns"].where("status = 'active'").select("campaign_id")
+        .join(budgets, "campaign_id")
+        .join(spent, "campaign_id", "left")
+        .select("campaign_id", "budget_usd", _or_zero(F.col("spend"), MONEY_SUM).alias("spend_usd"), "exhausted_on")
+        .where("spend_usd > budget_usd")
+    )

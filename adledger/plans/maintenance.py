@@ -9,14 +9,16 @@ outcome row by row.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.operators import maintenance
+from adledger.operators import maintenance, planning
 from adledger.operators.changes import Change, delete_cascade as cascade, first_violations, open_dataset
 from adledger.operators.changes import update_where
+from adledger.plans.dashboards import WITH_SPEND
 from adledger.schema import STORED_TABLES
 from adledger.session import new_run_dir
 
@@ -36,6 +38,8 @@ def run_change(spark: SparkSession, change: Change, job: str) -> bool:
         change.apply(f"{out}/tables")
         if "standing_breaches" in change.details:
             first_violations(change.details["standing_breaches"]).write.parquet(f"{out}/standing_breaches")
+        if "refused" in change.details:  # parts of the change that were left out
+            change.details["refused"].write.parquet(f"{out}/refused")
         return True
     rule, table, key = rejected
     if rule == "numeric_overflow":
@@ -125,3 +129,17 @@ def update_vendor_terms(spark: SparkSession, root: str, terms: str = "NET30") ->
         F.col("row_key").alias("vendor_id"), F.col("rule").alias("violation")
     )
     return matched.join(first, "vendor_id", "left")
+
+
+def pause_overspent_campaigns(spark: SparkSession, root: str, as_of: dt.date | str = "2026-01-01") -> DataFrame:
+    """Pause active campaigns that spent more than their budget; report the day each ran out."""
+    change = planning.pause_overspent_campaigns(open_dataset(spark, root, WITH_SPEND), as_of)
+    written = run_change(spark, change, "pause_overspent_campaigns")
+    return change.details["overspent"].where(F.lit(written))
+
+
+def plan_next_year(spark: SparkSession, root: str, year: int = 2025, days: int = 364) -> DataFrame:
+    """Copy a year's campaigns with budgets and placements; report each copy, or that it was refused."""
+    change = planning.plan_next_year(open_dataset(spark, root), year, days)
+    run_change(spark, change, "plan_next_year")
+    return planning.planned_copies(change)
