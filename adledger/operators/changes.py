@@ -32,7 +32,7 @@ from adledger.schema import (
     children_of,
     parents_of,
 )
-from adledger.sources.tables import load_dataset, write_dataset
+from adledger.sources.tables import COMMITTED, STARTED, load_dataset, write_dataset
 
 # Precedence of rule kinds when a row breaks several.
 TYPE, NOT_NULL_RANK, CHECK, UNIQUE, VIEW, FOREIGN = 0, 10, 20, 60, 70, 80
@@ -87,6 +87,12 @@ def _repeated(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(twice, key, "left_semi")
 
 
+def _same_days(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` between the first and the last day of ``rows``, so that a scan can skip files by date."""
+    first, last = rows.agg(F.min("stat_date"), F.max("stat_date")).first()
+    return table.where(F.col("stat_date").between(F.lit(first), F.lit(last)))
+
+
 def _orphans(before: Dataset, after: Dataset, table: str) -> list[DataFrame]:
     """Violations of child rows whose parent key ``table`` held before but no longer does."""
     parts = []
@@ -123,7 +129,7 @@ def check_rows(
         parts.append(_violation(_repeated(after[table], rows, [key]), table, "primary_key", UNIQUE))
     day = ["placement_id", "stat_date"]
     if table == "performance_metrics" and (assigned is None or set(day) & set(assigned)):
-        parts.append(_violation(_repeated(after[table], rows, day), table, "unique_placement_day", UNIQUE + 1))
+        parts.append(_violation(_repeated(_same_days(after[table], rows), rows, day), table, "unique_placement_day", UNIQUE + 1))
     if assigned is not None and key in assigned:
         parts += _orphans(before, after, table)
     if view is not None:
@@ -191,8 +197,8 @@ class Change:
         """Write the rewritten tables under ``root`` (a new folder), all or nothing.
 
         Every violation is checked before anything is written. Tables that would
-        only lose dependants but lose none are left out. Tables are written parents first, and a commit marker is written last, so a
-        reader can tell a finished write from one cut short.
+        only lose dependants but lose none are left out. Tables are written parents first, between
+        a start and a commit marker, and ``load_dataset`` refuses a folder that lacks the second.
         """
         rejected = self.rejection()
         if rejected is not None:
@@ -201,10 +207,11 @@ class Change:
             t for t in self.rewrites if t not in self.cascaded or not self.affected[t].isEmpty()
         )
         tables = Dataset({t: self.after[t] for t in changed})
-        write_dataset(tables, root)
         spark = self.violations.sparkSession
-        spark.createDataFrame([(self.name, ",".join(changed))], "change string, tables string") \
-            .coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_committed")
+        mark = spark.createDataFrame([(self.name, ",".join(changed))], "change string, tables string").coalesce(1)
+        mark.write.mode("errorifexists").json(f"{root.rstrip('/')}/{STARTED}")
+        write_dataset(tables, root)
+        mark.write.mode("errorifexists").json(f"{root.rstrip('/')}/{COMMITTED}")
         written = load_dataset(spark, root, changed)
         same = {t: self.before[t] for t in self.rewrites if t not in changed}
         return self.after.replace(**same, **{t: written[t] for t in changed})

@@ -58,11 +58,10 @@ def edition(spark: SparkSession, path: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything exists at ``path``, asked through Spark's own file listing."""
+    """Whether anything exists at ``path``; opening it lists files but runs no job."""
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path) \
-            .select("path").limit(1).collect()
-        return True
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return bool(files.columns)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return False

@@ -11,7 +11,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from adledger.schema import SCHEMAS, STORED_TABLES, Dataset
-from adledger.session import shared_dir
+from adledger.session import path_exists, shared_dir
+
+#: Folders beside a change's tables that mark where its write began and that it is whole.
+STARTED, COMMITTED = "_started", "_committed"
+
+
+class UnfinishedWrite(Exception):
+    """The folder holds tables of a change that was cut short."""
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,7 +33,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def load_dataset(
     spark: SparkSession, root: str, tables: Iterable[str] = STORED_TABLES
 ) -> Dataset:
-    """Lazily open the named tables below ``root``."""
+    """Lazily open the named tables below ``root``; those of a change only if it was written whole."""
+    folder = root.rstrip("/")
+    if path_exists(spark, f"{folder}/{STARTED}") and not path_exists(spark, f"{folder}/{COMMITTED}"):
+        raise UnfinishedWrite(folder)
     return Dataset({name: read_table(spark, root, name) for name in tables})
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal as M
 
 import pytest
+from pyspark.sql import functions as F
 
 from adledger.operators import planning
+from adledger.operators.changes import insert_rows, update_where
 from adledger.plans import maintenance as jobs
+from adledger.schema import Dataset
 from adledger.session import new_run_dir
 from adledger.sources import export, increment
-from adledger.sources.tables import load_dataset, write_dataset
+from adledger.sources.tables import STARTED, UnfinishedWrite, load_dataset, write_dataset
 from tests.helpers import D, base_dims, campaign, fact, make_dataset, placement
 
 
@@ -107,3 +111,27 @@ def test_snapshot_and_increment_give_the_current_tables(spark):
     rebuilt = increment.rebuild(spark, old, path)
     assert all(export.same_rows(new[name], rebuilt[name]) for name in new)
     assert increment.read_increment(spark, path, "campaigns").where("change = 'removed' and row is not null").isEmpty()
+
+
+def test_a_write_cut_short_is_not_read(spark):
+    ds = make_dataset(spark, campaigns=[campaign(1)])
+    root = new_run_dir(spark, "cut_short")
+    update_where(ds, "campaigns", F.lit(True), {"status": F.lit("closed")}).apply(root)
+    assert load_dataset(spark, root, ["campaigns"])["campaigns"].first().status == "closed"
+    half = new_run_dir(spark, "cut_short")
+    write_dataset(Dataset({"campaigns": ds["campaigns"]}), half)
+    spark.range(1).write.json(f"{half}/{STARTED}")
+    with pytest.raises(UnfinishedWrite):
+        load_dataset(spark, half, ["campaigns"])
+
+
+def test_an_insert_reads_facts_of_its_own_days_only(spark):
+    root = new_run_dir(spark, "days")
+    write_dataset(make_dataset(spark, **base_dims(), campaigns=[campaign(1)], placements=[placement(1, 1)],
+                               performance_metrics=[fact(1, 1, D(2024, 1, 1)), fact(2, 1, D(2024, 2, 1))]), root)
+    ds = load_dataset(spark, root)
+    new = spark.createDataFrame([(1, D(2024, 2, 1)), (1, D(2024, 3, 1))], "placement_id bigint, stat_date date")
+    change = insert_rows(ds, "performance_metrics", new, order_by=["stat_date"])
+    assert change.rejection() == ("unique_placement_day", "performance_metrics", 3)
+    plan = change.violations._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*stat_date#\d+ >= 2024-02-01.*\n.*Relation", plan)
