@@ -12,15 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType
+from pyspark.sql.types import DecimalType
 
 from adledger.functions.numeric import WHOLE
+from adledger.schema import MONEY
 
 # ASCII white space: space, tab, newline, carriage return, form feed, vertical tab.
 ASCII_SPACE = r"[ \t\n\r\f\x0B]"
 
-INT_MIN = -2147483648
-INT_MAX = 2147483647
 # Largest magnitude of a decimal(12,2) in cents.
 MAX_MONEY_CENTS = 999_999_999_999
 
@@ -41,25 +40,31 @@ def empty_to_null(text: Column) -> Column:
 
 def strict_date(text: Column) -> Column:
     """The date written exactly as ``yyyy-MM-dd`` naming a real day, else NULL."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def int_value(trimmed: Column, allow_sign: bool) -> Column:
-    """The 32-bit integer written in ``trimmed``, else NULL.
+def int_value(text: Column, allow_sign: bool, dtype: str = "int") -> Column:
+    """The integer of type ``dtype`` written in ``text``, else NULL.
 
-    ``trimmed`` must already be free of surrounding blanks. Leading zeros are
-    allowed; anything else outside an optional sign and ASCII digits is not.
+    Surrounding ASCII blanks and leading zeros are allowed; anything else outside an optional
+    sign and ASCII digits is not. The pattern comes first because a cast alone takes more.
     """
-    pattern = r"\A[+-]?[0-9]+\z" if allow_sign else r"\A[0-9]+\z"
-    negative = trimmed.startswith("-")
-    unsigned = F.ltrim(trimmed, F.lit("+-")) if allow_sign else trimmed
-    digits = F.ltrim(unsigned, F.lit("0"))
-    magnitude = F.when(digits == "", F.lit(0).cast(LongType())).otherwise(
-        digits.try_cast(LongType())
-    )
-    value = F.when(negative, -magnitude).otherwise(magnitude)
-    fits = trimmed.rlike(pattern) & (F.length(digits) <= 10)
-    return F.when(fits & value.between(INT_MIN, INT_MAX), value.cast("int"))
+    sign = "[+-]?" if allow_sign else ""
+    return F.when(text.rlike(rf"\A{ASCII_SPACE}*{sign}[0-9]+{ASCII_SPACE}*\z"), text.try_cast(dtype))
+
+
+def money_value(text: Column) -> Column:
+    """The numeral in ``text``, which may have an exponent, rounded half away from zero to cents, else NULL.
+
+    ``text`` must be free of surrounding blanks. A cast is exact, but writes out all the digits that an
+    exponent stands for. An exponent far beyond the text's length is therefore judged by its sign.
+    """
+    power = F.regexp_extract(text, NUMERAL_WITH_EXPONENT, 4)
+    reach = F.length(text) + 12
+    near = power.try_cast("int").between(-reach, reach)
+    tiny = power.startswith("-") | text.rlike(r"\A[+-]?[0.]+[eE]")
+    scaled = F.when(near, text.try_cast(MONEY)).when(tiny, F.lit(0).cast(MONEY))
+    return F.when(text.rlike(PLAIN_NUMERAL), text.try_cast(MONEY)).when(text.rlike(NUMERAL_WITH_EXPONENT), scaled)
 
 
 @dataclass(frozen=True)
@@ -90,6 +95,7 @@ class Numeral:
 
 # Numeral shapes: sign, whole digits, optional fraction, optional exponent.
 NUMERAL_WITH_EXPONENT = r"\A([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+PLAIN_NUMERAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 NUMERAL_SIGNED = r"\A([+-]?)([0-9]+)(?:\.([0-9]+))?()\z"
 NUMERAL_MONEY = r"\A()([0-9]+)(?:\.([0-9]{1,2}))?()\z"
 

@@ -87,6 +87,13 @@ def _repeated(table: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(twice, key, "left_semi")
 
 
+def _taken(stored: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Those new ``rows`` whose ``key`` another of them or a ``stored`` row has too."""
+    twice = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    met = stored.select(*key).join(rows.select(*key), key, "left_semi")
+    return rows.join(twice.unionByName(met), key, "left_semi")
+
+
 def _same_days(table: DataFrame, rows: DataFrame) -> DataFrame:
     """``table`` between the first and the last day of ``rows``, so that a scan can skip files by date."""
     first, last = rows.agg(F.min("stat_date"), F.max("stat_date")).first()
@@ -125,11 +132,13 @@ def check_rows(
         parts.append(_violation(rows.filter(F.col(c).isNull()), table, "not_null", NOT_NULL_RANK))
     for i, rule in enumerate(rules.for_table(table)):
         parts.append(_violation(rows.filter(rule.broken()), table, rule.name, CHECK + i))
+    # New rows are compared with the stored ones; updated rows are among the stored ones.
+    repeated, held = (_taken, before[table]) if assigned is None else (_repeated, after[table])
     if assigned is None or key in assigned:
-        parts.append(_violation(_repeated(after[table], rows, [key]), table, "primary_key", UNIQUE))
+        parts.append(_violation(repeated(held, rows, [key]), table, "primary_key", UNIQUE))
     day = ["placement_id", "stat_date"]
     if table == "performance_metrics" and (assigned is None or set(day) & set(assigned)):
-        parts.append(_violation(_repeated(_same_days(after[table], rows), rows, day), table, "unique_placement_day", UNIQUE + 1))
+        parts.append(_violation(repeated(_same_days(held, rows), rows, day), table, "unique_placement_day", UNIQUE + 1))
     if assigned is not None and key in assigned:
         parts += _orphans(before, after, table)
     if view is not None:

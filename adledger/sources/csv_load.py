@@ -26,15 +26,15 @@ from pyspark.sql.types import (
 )
 
 from adledger.functions.text import (
-    NUMERAL_WITH_EXPONENT,
     int_value,
+    money_value,
     strict_date,
     trim_ascii,
-    with_numeral,
 )
 from adledger.operators.changes import insert_rows
 from adledger.operators.rules import DEFAULT_RULES, RuleSet
 from adledger.schema import PRIMARY_KEYS, SCHEMAS, STORED_TABLES, Dataset
+from adledger.session import stage
 from adledger.sources.tables import load_dataset, write_dataset
 
 # A NUL byte never occurs in the text, so only unquoted empty fields read as NULL.
@@ -47,7 +47,6 @@ MISFIT = "_misfit"
 CHAR_WIDTH = {("budget_allocations", "currency"): 3}
 
 TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
-LONG_TEXT = r"\A[+-]?[0-9]+\z"
 
 # Spellings of true and false accepted for boolean columns, in any case, around blanks.
 TRUE_WORDS = ("t", "true", "y", "yes", "on", "1")
@@ -78,13 +77,6 @@ def read_csv_text(spark: SparkSession, table: str, path: str | list[str], quoted
     )
 
 
-def _long_value(trimmed: Column) -> Column:
-    digits = F.ltrim(F.ltrim(trimmed, F.lit("+-")), F.lit("0"))
-    value = F.when(digits == "", F.lit(0).cast(LongType())).otherwise(digits.try_cast(LongType()))
-    signed = F.when(trimmed.startswith("-"), -value).otherwise(value)
-    return F.when(trimmed.rlike(LONG_TEXT) & (F.length(digits) <= 19), signed)
-
-
 def _flag(text: Column) -> Column:
     t = F.lower(trim_ascii(text))
     return F.when(t.isin(*TRUE_WORDS), F.lit(True)).when(t.isin(*FALSE_WORDS), F.lit(False))
@@ -92,19 +84,13 @@ def _flag(text: Column) -> Column:
 
 def typed_from_text(raw: DataFrame, table: str) -> DataFrame:
     """Typed columns plus ``_bad``, the first column whose text does not fit (else NULL)."""
-    schema = SCHEMAS[table]
-    df = raw
-    typed: list[Column] = []
-    fits: list[tuple[str, Column]] = []
-    for field in schema.fields:
+    values: list[Column] = []
+    for field in SCHEMAS[table].fields:
         name, dtype, text = field.name, field.dataType, F.col(field.name)
         if isinstance(dtype, DecimalType):
-            df, num = with_numeral(df, trim_ascii(text), name, NUMERAL_WITH_EXPONENT)
-            value = num.value()
-        elif isinstance(dtype, LongType):
-            value = _long_value(trim_ascii(text))
-        elif isinstance(dtype, IntegerType):
-            value = int_value(trim_ascii(text), allow_sign=True)
+            value = money_value(trim_ascii(text))
+        elif isinstance(dtype, (LongType, IntegerType)):
+            value = int_value(text, allow_sign=True, dtype=dtype.simpleString())
         elif isinstance(dtype, DateType):
             value = strict_date(trim_ascii(text))
         elif isinstance(dtype, TimestampNTZType):
@@ -117,24 +103,26 @@ def typed_from_text(raw: DataFrame, table: str) -> DataFrame:
         else:
             width = CHAR_WIDTH.get((table, name))
             value = text if width is None else F.when(F.length(text) <= width, text)
-        typed.append(value.alias(name))
-        fits.append((name, text.isNull() | value.isNotNull()))
-    bad = F.lit(None).cast("string")
-    for name, ok in reversed(fits):
-        bad = F.when(~ok, F.lit(name)).otherwise(bad)
-    bad = F.when(F.col(MISFIT).isNotNull(), F.lit("number of fields")).otherwise(bad)
-    return df.select(*typed, bad.alias("_bad"))
+        values.append(value.alias(name))
+    names = SCHEMAS[table].fieldNames()
+    # Values are a step of their own, so that each is computed once and not again for its check.
+    typed = raw.select(*values, *[F.col(c).isNotNull().alias(f"_given_{c}") for c in names], MISFIT)
+    bad = F.coalesce(
+        F.when(F.col(MISFIT).isNotNull(), F.lit("number of fields")),
+        *[F.when(F.col(f"_given_{c}") & F.col(c).isNull(), F.lit(c)) for c in names],
+    )
+    return typed.select(*names, bad.alias("_bad"))
 
 
 def load_csv(spark: SparkSession, table: str, path: str | list[str], quoted_newlines: bool = True) -> DataFrame:
     """Read a headed CSV into ``table``'s types; any value or row length that does not fit fails the load.
 
     A file whose quoted fields never span lines can be read with ``quoted_newlines`` off, which
-    lets Spark split it over many tasks. The result is stored once (a checkpoint) so the check and the caller's
-    write read the same rows. Keys and rules are checked by the insert that
+    lets Spark split it over many tasks. The typed rows are stored once, so that the
+    checks read only the columns they need and the caller writes the rows that were checked. Keys and rules are checked by the insert that
     follows (see ``changes.insert_rows``).
     """
-    typed = typed_from_text(read_csv_text(spark, table, path, quoted_newlines), table).checkpoint()
+    typed = stage(typed_from_text(read_csv_text(spark, table, path, quoted_newlines), table), table)
     key = PRIMARY_KEYS.get(table)
     first = typed.filter(F.col("_bad").isNotNull()).limit(1).collect()
     if first:
@@ -160,7 +148,8 @@ def load_file(spark: SparkSession, table: str, path: str | list[str], loaded: Da
         rows = load_csv(spark, table, path, quoted_newlines=texts)
     except LoadRefused as refused:
         return None, refused.column
-    empty = {t: spark.createDataFrame([], SCHEMAS[t]) for t in STORED_TABLES}
+    # The limit tells Spark that the tables are empty, so it leaves out the comparisons with them.
+    empty = {t: spark.createDataFrame([], SCHEMAS[t]).limit(0) for t in STORED_TABLES}
     rejected = insert_rows(Dataset(empty | dict(loaded) | {table: empty[table]}), table, rows, rules=rules).rejection()
     return (rows, None) if rejected is None else (None, rejected[0])
 

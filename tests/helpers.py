@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -48,3 +51,11 @@ def base_dims():
         "media_vendors": [(1, "Vendor One", "Ann", "sales@example.com", "+1", "NET30")],
         "creative_assets": [(1, "image", "t", "/a/1", "300x250", None, T(2024, 1, 1), True)],
     }
+
+
+def longest_generated_method(df) -> int:
+    """Bytecodes of the longest method that Spark generates for ``df``."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("codegen")
+    return max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue()))

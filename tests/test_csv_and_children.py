@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from adledger.operators.changes import insert_with_children
 from adledger.operators.views import ACTIVE_CAMPAIGNS
-from adledger.sources.csv_load import LoadRefused, load_csv
+from adledger.sources.csv_load import LoadRefused, load_csv, read_csv_text, typed_from_text
 from adledger.sources.tables import create_tables, load_dataset
 from tests.conftest import scale_dir
-from tests.helpers import D, T, campaign, make_dataset
+from tests.helpers import D, T, campaign, longest_generated_method, make_dataset
 
 CAMPAIGNS_HEADER = (
     "campaign_id,name,objective,status,start_date,end_date,ramp_up_phase,season,target_region\n"
@@ -133,3 +133,22 @@ def test_short_and_long_rows_fail_the_load(spark, row, quoted_newlines):
     path = _csv(f"campaign_id,amount_allocated,currency\n1,5.00,USD\n{row}\n")
     with pytest.raises(LoadRefused):
         load_csv(spark, "budget_allocations", path, quoted_newlines)
+
+
+def test_parsing_of_results_stays_small_enough_for_the_jvm_to_compile(spark):
+    path = _csv("metric_id,stat_date,impressions,clicks,engagements,reach,booking_requests,"
+                "confirmed_bookings,revenue,placement_id\n")
+    typed = typed_from_text(read_csv_text(spark, "performance_metrics", path, False), "performance_metrics")
+    # The JVM only interprets methods of 8000 bytecodes or more, which is several times slower.
+    assert longest_generated_method(typed) < 8000
+
+
+def test_csv_reads_the_smallest_key_and_amounts_with_exponents(spark):
+    # Rows are made up for the test.
+    path = _csv("campaign_id,amount_allocated,currency\n"
+                "-9223372036854775808,1.005,USD\n2, -5e-3 ,USD\n3,1e-999999999,USD\n4,0e999999999,USD\n")
+    rows = {r.campaign_id: r.amount_allocated for r in load_csv(spark, "budget_allocations", path).collect()}
+    assert rows == {-2**63: Decimal("1.01"), 2: Decimal("-0.01"), 3: Decimal(0), 4: Decimal(0)}
+    too_large = _csv("campaign_id,amount_allocated,currency\n5,1e999999999,USD\n")
+    with pytest.raises(LoadRefused):
+        load_csv(spark, "budget_allocations", too_large)
