@@ -19,10 +19,10 @@ skipped, and applying the same lines again is a no-op.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from adledger.functions.text import (
     NUMERAL_SIGNED,
@@ -41,56 +41,37 @@ REASONS = ("missing_placement", "unknown_placement", "bad_date", "bad_measure",
 VERSION = ("received_at", "batch_id", "line_no")
 DAY = ["placement_id", "stat_date"]
 
-MONEY_TEXT = r"\A[0-9]+(\.[0-9]{1,2})?\z"
-
-
-def _revenue(text: Column) -> tuple[Column, Column]:
-    """(value, ok) of revenue: NULL or empty, or digits with up to two decimals below 10^10."""
-    stripped = F.regexp_replace(text, r"\A0+(?=[0-9])", "")
-    value = F.when(text.rlike(MONEY_TEXT), stripped.try_cast(DecimalType(38, 2)))
-    fits = value.isNotNull() & (value < F.lit(10**10))
-    empty = text.isNull() | (text == "")
-    return F.when(~empty & fits, value.cast(MONEY)), empty | fits
+# Digits with up to two decimals, below 10^10.
+MONEY_TEXT = r"\A0*[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with typed values and ``local_reason``, the first row-local check failed.
 
-    A measure is NULL when empty or blank, else ASCII digits up to 2^31 - 1
-    after trimming blanks. Texts are trimmed once; values, their checks and
-    the reason then come from one projection. The 32-bit bound is tested on
-    the digits themselves (same-length digit strings order like numbers).
-    Whether the placement exists needs a join and is left to the callers.
+    A measure is NULL when empty or blank, else ASCII digits up to 2^31 - 1, blanks around them
+    aside. The values are a step of their own, so that each is computed once: a text without a
+    value is bad unless it is empty. Whether the placement exists needs a join and is left to
+    the callers.
     """
     keep = ["batch_id", "line_no", "vendor_id", "received_at", "placement_id"]
-    rev, rev_ok = _revenue(F.col("revenue"))
-    trimmed = lines.select(
+    revenue = F.col("revenue")
+    valued = lines.select(
         *keep,
         strict_date(F.col("stat_date")).alias("stat_date"),
-        *[trim_ascii(F.col(m)).alias(f"_t_{m}") for m in MEASURES],
-        rev.alias("revenue"),
-        rev_ok.alias("_ok_revenue"),
+        *[int_value(F.col(m), allow_sign=False).alias(m) for m in MEASURES],
+        F.when(revenue.rlike(MONEY_TEXT), revenue.try_cast(MONEY)).alias("revenue"),
+        *[F.col(c).alias(f"_text_{c}") for c in (*MEASURES, "revenue")],
     )
-    values = []
-    bad_measure = F.lit(False)
-    for m in MEASURES:
-        text = F.col(f"_t_{m}")
-        given = text.isNotNull() & (text != "")
-        digits = F.ltrim(text, F.lit("0"))
-        width = F.length(digits)
-        fits = text.rlike(r"\A[0-9]+\z") & (
-            (width < 10) | ((width == 10) & (digits <= F.lit(str(2147483647))))
-        )
-        value = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
-        values.append(F.when(given & fits, value).alias(m))
-        bad_measure = bad_measure | (given & ~fits)
+    bad_measure = reduce(Column.__or__, [
+        F.col(m).isNull() & F.coalesce(trim_ascii(F.col(f"_text_{m}")) != "", F.lit(False)) for m in MEASURES
+    ])
     reason = (
         F.when(F.col("placement_id").isNull(), F.lit("missing_placement"))
         .when(F.col("stat_date").isNull(), F.lit("bad_date"))
         .when(bad_measure, F.lit("bad_measure"))
-        .when(~F.col("_ok_revenue"), F.lit("bad_revenue"))
+        .when(F.col("revenue").isNull() & (F.col("_text_revenue") != ""), F.lit("bad_revenue"))
     )
-    return trimmed.select(*keep, "stat_date", *values, "revenue", reason.alias("local_reason"))
+    return valued.select(*keep, "stat_date", *MEASURES, "revenue", reason.alias("local_reason"))
 
 
 def typed_once(lines: DataFrame) -> DataFrame:
@@ -240,7 +221,7 @@ def check_types(lines: DataFrame) -> DataFrame:
         "revenue": given["revenue"] & ~F.coalesce(rev.in_money_range(True), F.lit(False)),
     }
     for m in MEASURES:
-        bad[m] = given[m] & int_value(trim_ascii(F.col(m)), allow_sign=True).isNull()
+        bad[m] = given[m] & int_value(F.col(m), allow_sign=True).isNull()
     names = F.array(*[F.when(bad[c], F.lit(c)) for c in TYPED_FIELDS])
     return (
         staged.select("batch_id", "line_no", F.explode(names).alias("column_name"))

@@ -17,7 +17,7 @@ from adledger.schema import METRIC_DELIVERIES, PERFORMANCE_METRICS
 from adledger.sources.tables import read_table
 from adledger.streaming.deliveries import MetricStream
 from tests.conftest import scale_dir
-from tests.helpers import D, T, campaign, make_dataset, placement
+from tests.helpers import D, T, campaign, longest_generated_method, make_dataset, placement
 
 
 def test_ranks_equal_a_global_row_number(spark):
@@ -224,3 +224,9 @@ def test_measure_bounds_in_the_daily_load(spark, text, value, ok):
     row = deliveries.typed_lines(lines).first()
     assert row.impressions == value
     assert (row.local_reason is None) is ok
+
+
+def test_typing_of_delivered_lines_stays_small_enough_for_the_jvm_to_compile(spark, sf001):
+    typed = deliveries.typed_lines(read_table(spark, sf001, "metric_deliveries"))
+    # The JVM only interprets methods of 8000 bytecodes or more, which is several times slower.
+    assert longest_generated_method(typed) < 8000
