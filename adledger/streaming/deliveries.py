@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from adledger.operators import deliveries
 from adledger.schema import METRIC_DELIVERIES, PERFORMANCE_METRICS
-from adledger.session import path_exists
+from adledger.session import path_exists, stage
 from adledger.streaming.monthly import MonthlyTable, month_of
 
 FACTS = StructType(PERFORMANCE_METRICS.fields + [METRIC_DELIVERIES[c] for c in deliveries.VERSION])
@@ -58,7 +58,7 @@ class MetricStream(MonthlyTable):
         deliveries.quarantine(lines, self.placements, typed).write.mode("overwrite").parquet(
             f"{self.state}/quarantine/{name}"
         )
-        win = deliveries.winners(typed, self.placements).checkpoint()
+        win = stage(deliveries.winners(typed, self.placements), "winners")
         win.select(*deliveries.DAY).write.mode("overwrite").parquet(f"{self.state}/touched/{name}")
         months = sorted(r[0] for r in win.select(month_of()).distinct().collect())
         if not months:
