@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from adledger.operators import planning
 from adledger.operators.changes import insert_rows, update_where
+from adledger.plans import backup
 from adledger.plans import maintenance as jobs
 from adledger.schema import Dataset
-from adledger.session import new_run_dir
+from adledger.session import new_run_dir, path_exists
 from adledger.sources import export, increment
-from adledger.sources.tables import STARTED, UnfinishedWrite, load_dataset, write_dataset
+from adledger.sources.tables import STARTED, UnfinishedWrite, load_dataset, table_path, write_dataset
 from tests.helpers import D, base_dims, campaign, fact, make_dataset, placement
 
 
@@ -135,3 +136,12 @@ def test_an_insert_reads_facts_of_its_own_days_only(spark):
     assert change.rejection() == ("unique_placement_day", "performance_metrics", 3)
     plan = change.violations._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Filter .*stat_date#\d+ >= 2024-02-01.*\n.*Relation", plan)
+
+
+def test_increment_job_leaves_tables_alone_that_the_clean_up_does_not_change(spark, sf001, monkeypatch):
+    folder = new_run_dir(spark, "clean_up")
+    monkeypatch.setattr(backup, "new_run_dir", lambda *_: folder)
+    assert all(row.same for row in backup.backup_increment(spark, sf001).collect())
+    # No removed asset has placements, so the results are not compared with removed placements again.
+    load_dataset(spark, f"{folder}/current", ["creative_assets"])["creative_assets"].count()
+    assert not path_exists(spark, table_path(f"{folder}/current", "performance_metrics"))
